@@ -17,7 +17,8 @@ from tickforge.functions.timestamps import utc_day
 from tickforge.operators import ingest, messages
 from tickforge.schemas import MESSAGE, TREND_COLUMNS
 from tickforge.session import new_work_dir
-from tickforge.sources.messages import message_text, read_message_table_stream, stage_replay
+from tickforge.sources.messages import (is_end_of_input, message_text, read_message_table_stream,
+                                        stage_replay)
 from tickforge.sources.tables import read_table, table_path
 from tickforge.streaming import jobs as S
 
@@ -79,7 +80,7 @@ def market_trend_stream(spark: SparkSession, base: str) -> DataFrame:
     """The original job over the stored topic: trend messages read back as rows."""
     work = new_work_dir(spark, "market-trend-stream")
     raw = _raw_with_marker(spark, base, work)
-    S.run_bounded(spark, start_trend_pipeline(spark, raw, work), f"{work}/control")
+    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, trigger=tr), f"{work}/control")
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
@@ -100,7 +101,8 @@ def resume_trend_stream(spark: SparkSession, base: str, files: int = 8, stops: i
         for q in qs:
             q.stop()
     raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-    S.run_bounded(spark, start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY), f"{work}/control")
+    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY, trigger=tr),
+                  f"{work}/control")
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
@@ -128,16 +130,15 @@ def exactly_once_trend_files(spark: SparkSession, base: str, fail_at_batch: int
     work = new_work_dir(spark, "exactly-once-trends")
     staged = stage_replay(spark, read_table(spark, base, "tick_messages"), f"{work}/replay", 4)
     raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-    qs = start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY, fail_once_at=fail_at_batch)
     try:
-        S.run_bounded(spark, qs, f"{work}/control")
-    except Exception:
-        pass
-    finally:
-        for q in qs:
-            q.stop()
+        S.run_bounded(spark, lambda tr: start_trend_pipeline(
+            spark, raw, work, delay=REPLAY_DELAY, fail_once_at=fail_at_batch, trigger=tr), None)
+    except Exception as failure:
+        if "injected failure" not in str(failure):
+            raise
     raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-    S.run_bounded(spark, start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY), None)
+    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY, trigger=tr),
+                  f"{work}/control")
     return spark.read.parquet(f"{work}/out/messages").transform(messages.decode_trend_messages) \
         .select(*TREND_COLUMNS)
 
@@ -149,8 +150,8 @@ def trend_alert_stream(spark: SparkSession, base: str) -> DataFrame:
     alerts = S.trend_stream(S.accepted_ticks(raw)).where(F.col("isVolatilityAnomaly"))
     out = {"alerts": lambda d: d.select("symbol", "averagePrice", "windowEndTimestamp",
                                         F.encode(messages.trend_payload(), "UTF-8").alias("value"))}
-    q = S.start(alerts, S.BatchFolderSink(f"{work}/out", out), f"{work}/checkpoint")
-    S.run_bounded(spark, [q], f"{work}/control")
+    sink = S.BatchFolderSink(f"{work}/out", out)
+    S.run_bounded(spark, lambda tr: [S.start(alerts, sink, f"{work}/checkpoint", trigger=tr)], f"{work}/control")
     return spark.read.parquet(f"{work}/out/alerts").select("symbol", "averagePrice", "windowEndTimestamp",
                                                            "value")
 
@@ -162,7 +163,7 @@ def idle_close_trend_stream(spark: SparkSession, base: str) -> DataFrame:
     trends = S.idle_close_trends(S.accepted_ticks(raw), clock="arrival_ts")
     q = S.start(trends, S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d}), f"{work}/checkpoint",
                 trigger={"processingTime": "500 milliseconds"})
-    S.run_bounded(spark, [q], None)
+    S.run_until_idle([q])
     return spark.read.parquet(f"{work}/out/trends").select(*TREND_COLUMNS)
 
 
@@ -172,8 +173,8 @@ def sliding_window_trends(spark: SparkSession, base: str, length: str = "5 minut
     work = new_work_dir(spark, "sliding-trends")
     raw = _raw_with_marker(spark, base, work).withWatermark("arrival_ts", ARRIVAL_DELAY)
     trends = S.trend_stream(S.accepted_ticks(raw), duration=length, slide=slide)
-    q = S.start(trends, S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d}), f"{work}/checkpoint")
-    S.run_bounded(spark, [q], f"{work}/control")
+    sink = S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d})
+    S.run_bounded(spark, lambda tr: [S.start(trends, sink, f"{work}/checkpoint", trigger=tr)], f"{work}/control")
     return spark.read.parquet(f"{work}/out/trends").select(*TREND_COLUMNS)
 
 
@@ -182,11 +183,8 @@ def read_tick_stream(spark: SparkSession, base: str, topic: str = "raw_stock_tic
     work = new_work_dir(spark, "read-tick-stream")
     raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=topic)
     q = (message_text(raw).writeStream.format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").start())
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
 
 
@@ -202,8 +200,8 @@ def dedupe_redelivered_messages(spark: SparkSession, base: str, delay: str = "1
     raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None)
     d = (raw.withWatermark("arrival_ts", delay)
          .dropDuplicates(["topic", "msg_partition", "msg_offset", "arrival_ts"]))
-    q = S.start(d, S.BatchFolderSink(f"{work}/out", {"records": lambda x: x}), f"{work}/checkpoint")
-    S.run_bounded(spark, [q], None, keep_state=True)
+    sink = S.BatchFolderSink(f"{work}/out", {"records": lambda x: x})
+    S.run_bounded(spark, lambda tr: [S.start(d, sink, f"{work}/checkpoint", trigger=tr)], None)
     return spark.read.parquet(f"{work}/out/records").select(
         "topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "arrival_ts")
 
@@ -238,8 +236,7 @@ def land_ticks_to_archive(spark: SparkSession, base: str, delay: str = "1 hour")
         finally:
             df.unpersist()
 
-    q = S.start(parsed, land, f"{work}/checkpoint")
-    S.run_bounded(spark, [q], None, keep_state=True)
+    S.run_bounded(spark, lambda tr: [S.start(parsed, land, f"{work}/checkpoint", trigger=tr)], None)
     return spark.read.parquet(table).select("msg_partition", "msg_offset", "symbol", "price", "volume",
                                             "timestamp", "arrival_ts", "day")
 
@@ -270,8 +267,8 @@ def latest_price_per_symbol(spark: SparkSession, base: str) -> DataFrame:
         rows.write.mode("overwrite").parquet(f"{serving}/v={batch_id}")
         state["version"] = batch_id
 
-    q = S.start(latest, upsert, f"{work}/checkpoint", mode="update")
-    S.run_bounded(spark, [q], None, keep_state=True)
+    S.run_bounded(spark, lambda tr: [S.start(latest, upsert, f"{work}/checkpoint", mode="update", trigger=tr)],
+                  None)
     return spark.read.parquet(f"{serving}/v={state['version']}")
 
 
@@ -322,8 +319,8 @@ def cumulative_symbol_stats(spark: SparkSession, base: str) -> DataFrame:
         rows.unpersist()
         last["batch"] = batch_id
 
-    q = S.start(stats, accumulate, f"{work}/checkpoint/query")
-    S.run_bounded(spark, [q], f"{work}/control")
+    S.run_bounded(spark, lambda tr: [S.start(stats, accumulate, f"{work}/checkpoint/query", trigger=tr)],
+                  f"{work}/control")
     return spark.read.parquet(out_root).select("symbol", "windowEndTimestamp", "ticks_to_date",
                                                "average_to_date", "low_to_date", "high_to_date")
 
@@ -347,8 +344,8 @@ def heavy_hitter_symbols_stream(spark: SparkSession, base: str, threshold: float
         return c.where(share >= threshold).select("day", "symbol", F.col("ticks").alias("est_ticks"),
                                                   share.alias("share"))
 
-    q = S.start(counts, S.BatchFolderSink(f"{work}/out", {"hitters": shares}), f"{work}/checkpoint")
-    S.run_bounded(spark, [q], f"{work}/control")
+    sink = S.BatchFolderSink(f"{work}/out", {"hitters": shares})
+    S.run_bounded(spark, lambda tr: [S.start(counts, sink, f"{work}/checkpoint", trigger=tr)], f"{work}/control")
     return spark.read.parquet(f"{work}/out/hitters").select("day", "symbol", "est_ticks", "share")
 
 
@@ -363,8 +360,8 @@ def symbol_activity_sessions(spark: SparkSession, base: str, gap: str = "5 minut
         F.min("timestamp").alias("session_start"))
     out = sess.select("symbol", "session_start", F.col("s.end").alias("session_end"), "ticks",
                       (F.col("_sum") / F.col("ticks").cast("double")).alias("averagePrice"), "low", "high")
-    q = S.start(out, S.BatchFolderSink(f"{work}/out", {"sessions": lambda d: d}), f"{work}/checkpoint")
-    S.run_bounded(spark, [q], f"{work}/control")
+    sink = S.BatchFolderSink(f"{work}/out", {"sessions": lambda d: d})
+    S.run_bounded(spark, lambda tr: [S.start(out, sink, f"{work}/checkpoint", trigger=tr)], f"{work}/control")
     return spark.read.parquet(f"{work}/out/sessions").select(
         "symbol", "session_start", "session_end", "ticks", "averagePrice", "low", "high")
 
@@ -392,12 +389,13 @@ def file_tick_stream_trends(spark: SparkSession, base: str) -> DataFrame:
               .unionByName(spark.readStream.schema("value STRING").text(control)))
     parsed = ingest.split_ticks(stream, keep=[], value_col="value")
     wm = parsed.withWatermark("timestamp", REPLAY_DELAY)
-    ticks = wm.where(F.col("reason").isNull() & (F.col("symbol") != "__end_of_input__"))
+    ticks = wm.where(F.col("reason").isNull() & ~is_end_of_input("timestamp", "symbol"))
     trends = S.trend_stream(ticks, clock="timestamp")
-    q1 = S.start(trends, S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d}), f"{work}/checkpoint/t")
     rej = parsed.where(F.col("reason").isNotNull()).select("payload", "reason")
-    q2 = S.start(rej, S.BatchFolderSink(f"{work}/quarantine", {"rejects": lambda d: d}),
-                 f"{work}/checkpoint/q")
-    S.run_bounded(spark, [q1, q2], control, marker_as_text=True)
+    t_sink = S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d})
+    q_sink = S.BatchFolderSink(f"{work}/quarantine", {"rejects": lambda d: d})
+    S.run_bounded(spark, lambda tr: [S.start(trends, t_sink, f"{work}/checkpoint/t", trigger=tr),
+                                     S.start(rej, q_sink, f"{work}/checkpoint/q", trigger=tr)],
+                  control, marker_as_text=True)
     return spark.read.parquet(f"{work}/out/trends").select(*TREND_COLUMNS)
 

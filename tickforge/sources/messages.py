@@ -22,8 +22,12 @@ from tickforge.schemas import MESSAGE
 DEFAULT_TOPIC = "raw_stock_ticks"
 TREND_TOPIC = "analyzed_market_trends"
 DEFAULT_SERVERS = "localhost:9092"
-#: Topic name of the end-of-input control record used by bounded replays.
-END_OF_INPUT_TOPIC = "__end_of_input__"
+#: Log position (partition and offset) of the end-of-input control record.
+END_OF_INPUT_POSITION = -1
+#: Symbol carried by the end-of-input control record.
+END_OF_INPUT_SYMBOL = "__end_of_input__"
+#: Arrival and payload time of the end-of-input control record.
+END_OF_INPUT_TIME = "2200-01-01 00:00:00"
 
 
 def kafka_messages(df: DataFrame) -> DataFrame:
@@ -60,16 +64,32 @@ def write_kafka(df: DataFrame, options: dict[str, str]) -> None:
 
 def read_message_table_stream(spark: SparkSession, path: str, topic: str | None = DEFAULT_TOPIC,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored message table (parquet folder or file) read as a stream."""
+    """A stored message table (parquet folder or single file) read as a stream.
+
+    A file stream watches a folder; a table stored as one file is read by
+    watching its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path)
+    folder, name = _folder_and_filter(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    df = reader.parquet(folder)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df
 
 
+def _folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return str(p.getParent().toString()), p.getName()
+    return path, None
+
+
 def message_text(df: DataFrame) -> DataFrame:
     """Payload as UTF-8 text (invalid bytes as U+FFFD) with its log position."""
     return df.select("msg_partition", "msg_offset",
@@ -92,24 +112,35 @@ END_OF_INPUT_PAYLOAD = ('{"symbol":"__end_of_input__","price":0,"volume":0,'
                         '"timestamp":"2200-01-01T00:00:00Z"}')
 
 
-def end_of_input_record(spark: SparkSession, folder: str, at: str = "2200-01-01 00:00:00",
+def end_of_input_record(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC,
                         as_text: bool = False) -> None:
     """Append one control record that moves both clocks past every window.
 
     Its arrival time and payload time lie far in the future, so a watermark
-    on either clock passes every open window; jobs drop the record itself by
-    its topic (or symbol, for text input) right after the watermark.
+    on either clock passes every open window.  It sits at log position -1 of
+    the data's topic; jobs drop it after the watermark with
+    ``is_end_of_input``, a predicate on the clock column that the optimizer
+    therefore cannot push below the watermark.
     """
+    at = END_OF_INPUT_TIME
     if as_text:
         spark.createDataFrame([(END_OF_INPUT_PAYLOAD,)], "value STRING").write.mode("append").text(folder)
         return
-    row = spark.createDataFrame([(-1, -1, END_OF_INPUT_TOPIC, None, END_OF_INPUT_PAYLOAD)],
+    pos = END_OF_INPUT_POSITION
+    row = spark.createDataFrame([(pos, pos, topic, None, END_OF_INPUT_PAYLOAD)],
                                 "msg_offset BIGINT, msg_partition INT, topic STRING, "
                                 "msg_key BINARY, payload STRING")
     (row.withColumn("msg_value", F.encode("payload", "UTF-8")).drop("payload")
      .withColumn("arrival_ts", F.to_timestamp(F.lit(at))).write.mode("append").parquet(folder))
 
 
+def is_end_of_input(clock: str, marker_col: str = "msg_offset"):
+    """True for the end-of-input record: its marker column and its clock value."""
+    mark = (F.col(marker_col) == F.lit(END_OF_INPUT_POSITION)) if marker_col != "symbol" else \
+        (F.col("symbol") == F.lit(END_OF_INPUT_SYMBOL))
+    return F.coalesce(mark & (F.col(clock) >= F.to_timestamp(F.lit(END_OF_INPUT_TIME))), F.lit(False))
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` on whatever file system it names (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

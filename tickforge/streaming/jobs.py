@@ -31,8 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickforge.functions import trend_rules as R
 from tickforge.operators import ingest
 from tickforge.operators.windows import trends_from_stats
-from tickforge.sources.messages import (DEFAULT_TOPIC, END_OF_INPUT_TOPIC, end_of_input_record,
-                                        make_dirs)
+from tickforge.sources.messages import DEFAULT_TOPIC, end_of_input_record, is_end_of_input, make_dirs
 
 ONE_MINUTE = "1 minute"
 
@@ -47,9 +46,12 @@ def accepted_ticks(raw: DataFrame, keep: list[str] | None = None, topic: str = D
     """
     keep = keep if keep is not None else ["topic", "msg_partition", "msg_offset", "arrival_ts"]
     parsed = ingest.parse_payloads(raw, keep)
+    clock = "arrival_ts"
     if event_clock_delay is not None:
         parsed = parsed.withWatermark("timestamp", event_clock_delay)
-    return parsed.where(F.col("reason").isNull() & (F.col("topic") == topic))
+        clock = "timestamp"
+    return parsed.where(F.col("reason").isNull() & (F.col("topic") == topic)
+                        & ~is_end_of_input(clock))
 
 
 def trend_stream(ticks: DataFrame, clock: str = "arrival_ts", duration: str = ONE_MINUTE,
@@ -168,49 +170,78 @@ def start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str
 def _state_rows(q: StreamingQuery) -> int:
     prog = q.lastProgress
     if not prog:
-        return -1
+        return 0
     return sum(op.get("numRowsTotal", 0) for op in prog.get("stateOperators", []))
 
 
-def wait_until_drained(queries: list[StreamingQuery], timeout_s: float = 600.0,
-                       keep_state: bool = False) -> None:
-    """Process all available input, then wait until stateful queries are empty.
-
-    ``keep_state`` queries (running totals, dedup sets) are only required to
-    have processed their input.
-    """
-    deadline = time.time() + timeout_s
-    for q in queries:
-        q.processAllAvailable()
-    while time.time() < deadline:
-        pending = [q for q in queries if q.isActive and not keep_state and _state_rows(q) > 0]
+def _run_available(start_fn: Callable[[dict], list[StreamingQuery]], timeout_s: float) -> list[StreamingQuery]:
+    queries = start_fn({"availableNow": True})
+    try:
         for q in queries:
+            q.awaitTermination(timeout_s)
             if q.exception() is not None:
                 raise q.exception()
-        if not pending:
-            break
-        time.sleep(0.5)
-        for q in pending:
-            q.processAllAvailable()
-    for q in queries:
-        q.processAllAvailable()
-
-
-def run_bounded(spark: SparkSession, queries: list[StreamingQuery], marker_folder: str | None,
-                timeout_s: float = 900.0, keep_state: bool = False, marker_as_text: bool = False) -> None:
-    """Run queries over stored input to the end and stop them.
-
-    After the stored input is processed the end-of-input record is appended
-    to ``marker_folder`` (one of the queries' source folders), which moves the
-    watermark past every open window; the queries then emit their last
-    windows and are stopped.
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    return queries
+
+
+def run_bounded(spark: SparkSession, start_fn: Callable[[dict], list[StreamingQuery]],
+                marker_folder: str | None, timeout_s: float = 900.0, marker_as_text: bool = False) -> None:
+    """Run queries over stored input to the end.
+
+    ``start_fn(trigger)`` starts the job's queries on their checkpoints.  A
+    ``Trigger.AvailableNow`` round processes everything stored.  Then the
+    end-of-input record is appended to ``marker_folder`` (one of the
+    sources' folders), which moves the watermark past every open window; a
+    processing-time round runs until that record is processed and the
+    following no-data batch has emitted and evicted every open window.
     """
+    _run_available(start_fn, timeout_s)
+    if marker_folder is None:
+        return
+    end_of_input_record(spark, marker_folder, as_text=marker_as_text)
+    queries = start_fn({"processingTime": "200 milliseconds"})
+    deadline = time.time() + timeout_s
     try:
+        while time.time() < deadline:
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            done = True
+            for q in queries:
+                progs = q.recentProgress
+                fed = [i for i, p in enumerate(progs) if p.get("numInputRows", 0) > 0]
+                if not fed or len(progs) <= fed[-1] + 1 or _state_rows(q) != 0:
+                    done = False
+            if done:
+                break
+            time.sleep(0.2)
+    finally:
         for q in queries:
-            q.processAllAvailable()
-        if marker_folder is not None:
-            end_of_input_record(spark, marker_folder, as_text=marker_as_text)
-        wait_until_drained(queries, timeout_s, keep_state)
+            q.stop()
+
+
+def run_until_idle(queries: list[StreamingQuery], timeout_s: float = 900.0, settle_batches: int = 2) -> None:
+    """Keep processing-time queries running until their state is empty, then stop.
+
+    For jobs whose windows close on processing-time timeouts: the source is
+    idle after the stored input, and timeouts keep firing on the trigger
+    interval until no window is left open.
+    """
+    deadline = time.time() + timeout_s
+    try:
+        while time.time() < deadline:
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            progs = [q.lastProgress for q in queries]
+            if all(p is not None and p.get("batchId", -1) >= settle_batches for p in progs) and \
+                    all(_state_rows(q) == 0 and not q.status.get("isDataAvailable") for q in queries):
+                break
+            time.sleep(0.5)
     finally:
         for q in queries:
             q.stop()
@@ -222,5 +253,6 @@ def marker_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(folder)
 
 
-def not_marker(df: DataFrame) -> DataFrame:
-    return df.where(F.col("topic") != END_OF_INPUT_TOPIC)
+def not_marker(df: DataFrame, clock: str = "arrival_ts") -> DataFrame:
+    """Drop the end-of-input record (see ``sources.messages.end_of_input_record``)."""
+    return df.where(~is_end_of_input(clock))
