@@ -42,9 +42,25 @@ def _reason(raw: Column, text: Column, doc: Column, extra: list[tuple[Column, st
     return r.when(F.col("_ts").isNull(), F.lit("bad timestamp"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that is narrower than the session's parallelism.
+
+    Parsing is CPU-bound per row; a table stored in a few large files would
+    otherwise be parsed by a few tasks.  Inputs already split into at least
+    as many partitions as there are cores (any large table) are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _documents(messages: DataFrame, keep: list[str], value_col: str) -> DataFrame:
     """Stage 1 and 2: payload text, its variant and the four raw fields with types."""
     ensure_parser_conf(messages.sparkSession)
+    messages = spread(messages.select(*dict.fromkeys(keep + [value_col])))
     raw = F.col(value_col)
     staged = _barrier(messages, keep, [raw.alias("_raw"), J.payload_text(raw).alias("_text")])
     staged = _barrier(staged, keep, [F.col("_raw"), F.col("_text"),

@@ -45,3 +45,12 @@ def daily_symbol_summary(archive: DataFrame, listings: DataFrame, clock: str = "
     return out.select("symbol", "day", "ticks", "volume", "first_price", "last_price", "low", "high",
                       F.coalesce("flagged_minutes", F.lit(0)).alias("flagged_minutes"),
                       "name", "exchange", "currency")
+
+
+#: DuckDB SQL for ``enrich_trends_with_listings`` (used as a test oracle).
+ENRICH_TRENDS_WITH_LISTINGS_SQL = """
+SELECT t.symbol, t.windowEndTimestamp, t.averagePrice, l.name, l.exchange, l.currency, l.open_price,
+       CASE WHEN l.open_price IS NULL OR l.open_price = 0 THEN NULL
+            ELSE t.averagePrice / l.open_price - 1 END AS change_from_open
+FROM trend_history t LEFT JOIN listings l ON t.symbol = l.symbol
+"""

@@ -180,3 +180,25 @@ def silent_symbol_minutes(messages: DataFrame) -> DataFrame:
     gaps = active.withColumn("next_m", nxt).where(F.col("next_m") > F.col("m") + 1)
     missing = gaps.select("symbol", F.explode(F.sequence(F.col("m") + 1, F.col("next_m") - 1)).alias("gm"))
     return missing.select("symbol", ((F.col("gm") + 1) * 60_000).alias("windowEndTimestamp"))
+
+
+#: DuckDB SQL for ``trend_history_conflicts`` (used as a test oracle).
+TREND_HISTORY_CONFLICTS_SQL = """
+SELECT symbol, windowEndTimestamp, count(*) AS rows,
+       count(DISTINCT (CASE WHEN averagePrice <= 'infinity'::DOUBLE THEN CAST(averagePrice AS VARCHAR) ELSE 'NaN' END,
+                       isVolatilityAnomaly)) AS versions,
+       min(CASE WHEN averagePrice <= 'infinity'::DOUBLE THEN averagePrice END) AS min_avg,
+       max(CASE WHEN averagePrice <= 'infinity'::DOUBLE THEN averagePrice END) AS max_avg
+FROM trend_history GROUP BY 1, 2
+HAVING count(DISTINCT (CASE WHEN averagePrice <= 'infinity'::DOUBLE THEN CAST(averagePrice AS VARCHAR) ELSE 'NaN' END,
+                       isVolatilityAnomaly)) > 1
+"""
+
+#: DuckDB SQL for ``partition_offset_gaps`` (used as a test oracle).
+PARTITION_OFFSET_GAPS_SQL = """
+SELECT topic, msg_partition, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       count(DISTINCT msg_offset) AS records,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing,
+       count(*) - count(DISTINCT msg_offset) AS redelivered, max(arrival_ts) AS last_arrival
+FROM tick_messages GROUP BY 1, 2
+"""

@@ -170,3 +170,18 @@ __all__ = ["window_stats", "market_trends", "trends_from_stats", "window_average
            "window_volatility", "assign_tumbling_windows", "hourly_trends",
            "anomaly_rate_by_symbol", "minute_ohlcv_bars", "window_vwap", "finite_prices",
            "MICROS_PER_MINUTE", "utc_day"]
+
+
+#: DuckDB SQL for ``market_trends`` over ``tick_archive`` on event time (used as a test oracle).
+MARKET_TRENDS_SQL = """
+WITH w AS (
+  SELECT symbol, epoch_us(event_ts) // 60000000 AS m, count(*) AS n, sum(price) AS s,
+         min(CASE WHEN price <= 'infinity'::DOUBLE THEN price END) AS lo,
+         max(CASE WHEN price <= 'infinity'::DOUBLE THEN price END) AS hi
+  FROM tick_archive GROUP BY 1, 2)
+SELECT symbol, s / n AS averagePrice,
+       CASE WHEN lo IS NULL THEN false WHEN lo < 0 THEN false WHEN lo = 0 THEN true
+            WHEN NOT ((hi - lo) / lo <= 'infinity'::DOUBLE) THEN false ELSE (hi - lo) / lo > 0.02 END AS isVolatilityAnomaly,
+       (m + 1) * 60000 AS windowEndTimestamp
+FROM w
+"""
