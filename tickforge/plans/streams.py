@@ -338,7 +338,7 @@ def heavy_hitter_symbols_stream(spark: SparkSession, base: str, threshold: float
               .agg(F.count(F.lit(1)).alias("ticks")))
 
     def shares(df: DataFrame) -> DataFrame:
-        c = df.select(F.to_date(F.col("d.start")).alias("day"), "symbol", "ticks")
+        c = df.select(utc_day(F.col("d.start")).alias("day"), "symbol", "ticks")
         c = c.withColumn("day_total", F.sum("ticks").over(Window.partitionBy("day")))
         share = F.col("ticks") / F.col("day_total").cast("double")
         return c.where(share >= threshold).select("day", "symbol", F.col("ticks").alias("est_ticks"),

@@ -60,6 +60,12 @@ def ensure_parser_conf(spark: SparkSession) -> None:
             spark.conf.set(k, v)
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the SQL session time zone to UTC (day, hour and text rendering are UTC)."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -11,5 +11,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one parquet table.  Column pruning and filters reach the scan."""
+    """Read one parquet table.  Column pruning and filters reach the scan.
+
+    The session time zone is pinned to UTC first: every day and hour bucket
+    and every rendered instant in the library is UTC.
+    """
+    from tickforge.session import ensure_utc
+    ensure_utc(spark)
     return spark.read.parquet(table_path(base, name))
