@@ -32,7 +32,7 @@ from tickforge.sources.tables import read_table
 #: Length of a repeated string, and of the strings that windows are named after.
 LENGTH = 400
 NAME_LENGTH = 100
-BLOCK_BYTES = 512 << 10
+BLOCK_BYTES = 128 << 10
 #: Stretches of one name that are sorted together, at most.
 BLOCK_STRETCHES = 2000
 SPANS = "key long, start int, end int"
@@ -90,6 +90,26 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
     return own.view(np.int64), hashes.of(first, last + LENGTH).view(np.int64), first, last, inside
 
 
+def sort_directly(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """Sort ``starts`` by the next ``depth`` bytes: eight at a time, going on only where they are equal."""
+    padded = np.append(data, np.zeros(depth + 8, np.uint8))
+    eight = np.zeros(len(data) + depth, np.uint64)
+    for i in range(8):
+        eight = (eight << np.uint64(8)) | padded[i:i + len(eight)]
+    # a shorter suffix ends in zeros and must come before a longer one with real zeros there
+    order, group, open_ = starts[::-1].copy(), np.zeros(len(starts), np.int64), np.arange(len(starts))
+    for at in range(0, depth, 8):
+        if not len(open_):
+            break
+        key, own = eight[order[open_] + at], group[open_]
+        by = np.lexsort((key, own))
+        key, order[open_] = key[by], order[open_][by]
+        new = np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]))
+        group[open_] = open_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        open_ = open_[~(new & np.append(new[1:], True))]
+    return order
+
+
 def suffix_order(text: bytes, depth: int = LENGTH) -> np.ndarray:
     """Starts of all suffixes in the order of their first ``depth`` bytes or more."""
     data = np.frombuffer(text, np.uint8)
@@ -97,7 +117,7 @@ def suffix_order(text: bytes, depth: int = LENGTH) -> np.ndarray:
     steps = np.append(np.sign(np.diff(data.astype(np.int16))), -1)  # the last suffix is larger than the empty one
     known = np.flatnonzero(steps)
     smaller = steps[known[np.searchsorted(known, np.arange(n))]] > 0
-    direct = np.array(sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i:i + depth]), dtype=np.int64)
+    direct = sort_directly(data, np.flatnonzero(smaller), depth)
     bounds = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[data[-1]].append(np.array([n - 1]))
