@@ -137,7 +137,9 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
         .withColumns({"_lq_repeat": repeated_words(F.col("_lq_words"), F.col("_lq_grams")),
                       "_lq_text": F.array_join(F.filter(
                           "_lq_lines", lambda x: ~line_fails(x, rules, F.col("_lq_symbols"))), "\n")})
-        .withColumn("line_quality", F.struct(
+        .drop("line_quality")
+        # a generator of one row keeps later filters from being pushed below, which would repeat the work above
+        .select("*", F.explode(F.array(F.struct(
             n.cast("long").alias("n_words"),
             F.col("_lq_chars").cast("long").alias("word_chars"),
             F.col("_lq_symbols").cast("long").alias("n_symbols"),
@@ -145,7 +147,7 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
             F.col("_lq_repeat").cast("long").alias("n_repeat_words"),
             failed.alias("base_failed"),
             (~failed & (lost <= rules.max_lost_share * F.col("_lq_chars"))).alias("kept"),
-            F.col("_lq_text").alias("text")))
+            F.col("_lq_text").alias("text")))).alias("line_quality"))
         .drop("_lq_words", "_lq_lines", "_lq_symbols", "_lq_grams", "_lq_worded", "_lq_chars", "_lq_repeat",
               "_lq_text")
     )
