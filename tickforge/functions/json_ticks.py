@@ -82,8 +82,8 @@ def _low32(n: Column) -> Column:
 
 # Java-style special number words that a string price may hold.
 _JAVA_SPECIAL = r"^[+-]?(NaN|Infinity)$"
-# Words a SQL cast accepts but a JSON tree reader does not.
-_SQL_ONLY_SPECIAL = r"(?i)^[+-]?(inf|infinity|nan)$"
+# A decimal number; a SQL cast would also take a type suffix or hexadecimal digits.
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def coerce_symbol(value: Column, kind: Column) -> Column:
@@ -95,9 +95,8 @@ def coerce_symbol(value: Column, kind: Column) -> Column:
 
 def _string_to_double(text: Column) -> Column:
     t = F.trim(text)
-    parsed = t.try_cast("double")
-    sql_only = t.rlike(_SQL_ONLY_SPECIAL) & ~t.rlike(_JAVA_SPECIAL)
-    return F.when(sql_only, F.lit(0.0)).otherwise(F.coalesce(parsed, F.lit(0.0)))
+    known = t.rlike(_DECIMAL) | t.rlike(_JAVA_SPECIAL)
+    return F.when(known, F.coalesce(t.try_cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
 
 
 def coerce_price(value: Column, kind: Column) -> Column:
@@ -113,9 +112,7 @@ def _string_to_int(text: Column) -> Column:
     digits = t.rlike(r"^[+-]?\d+$")
     as_double = _string_to_double(t)
     return (F.when(digits, F.coalesce(t.try_cast("int"), F.lit(0)))
-            .otherwise(F.when(t.try_cast("double").isNotNull() & ~(
-                t.rlike(_SQL_ONLY_SPECIAL) & ~t.rlike(_JAVA_SPECIAL)), _d2i(as_double))
-                       .otherwise(F.lit(0))))
+            .otherwise(F.when(t.rlike(_DECIMAL), _d2i(as_double)).otherwise(F.lit(0))))
 
 
 def coerce_volume(value: Column, kind: Column) -> Column:

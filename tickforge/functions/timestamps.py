@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Instant form: seconds required, upper- or lower-case zone letter Z.
-INSTANT_FORM = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d{1,9})?[Zz]$"
+INSTANT_FORM = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d{1,9})?[Zz]\z"
 # Zoned form: seconds optional, numeric offset or lower-case z, optional region.
 ZONED_FORM = (r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
-              r"([+-]\d{2}:\d{2}|z)(\[[^\]]+\])?$")
+              r"([+-]\d{2}:\d{2}|z)(\[[^\]]+\])?\z")
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -33,9 +33,9 @@ MICROS_PER_DAY = 86_400_000_000
 def normalize_timestamp(text: Column) -> Column:
     """UTC timestamp of an accepted timestamp string, else null."""
     accepted = text.rlike(INSTANT_FORM) | text.rlike(ZONED_FORM)
-    no_region = F.upper(F.regexp_replace(text, r"\[[^\]]*\]$", ""))
+    no_region = F.upper(F.regexp_replace(text, r"\[[^\]]*\]\z", ""))
     with_seconds = F.regexp_replace(
-        no_region, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})([+-]|Z$)", "$1:00$2")
+        no_region, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})([+-]|Z\z)", "$1:00$2")
     return F.when(accepted, with_seconds.try_cast("timestamp"))
 
 

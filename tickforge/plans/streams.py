@@ -106,11 +106,10 @@ def resume_trend_stream(spark: SparkSession, base: str, files: int = 8, stops: i
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
-def _wait_batches(queries, n: int, timeout_s: float = 300.0) -> None:
+def _wait_batches(queries, n: int) -> None:
     import time
-    deadline = time.time() + timeout_s
     start = {id(q): (q.lastProgress or {}).get("batchId", -1) for q in queries}
-    while time.time() < deadline:
+    while True:
         done = all(((q.lastProgress or {}).get("batchId", -1) - start[id(q)]) >= n for q in queries)
         if done:
             return
@@ -349,16 +348,21 @@ def heavy_hitter_symbols_stream(spark: SparkSession, base: str, threshold: float
     return spark.read.parquet(f"{work}/out/hitters").select("day", "symbol", "est_ticks", "share")
 
 
+def _just_under(gap: str) -> str:
+    """A session window also joins ticks exactly one gap apart; a microsecond less parts them."""
+    return f"{gap} -1 microseconds"
+
+
 def symbol_activity_sessions(spark: SparkSession, base: str, gap: str = "5 minutes") -> DataFrame:
     """Gap-separated bursts of each symbol's ticks on the payload clock (session windows)."""
     work = new_work_dir(spark, "activity-sessions")
     raw = _raw_with_marker(spark, base, work)
     ticks = S.accepted_ticks(raw, event_clock_delay=REPLAY_DELAY)
-    sess = ticks.groupBy("symbol", F.session_window("timestamp", gap).alias("s")).agg(
+    sess = ticks.groupBy("symbol", F.session_window("timestamp", _just_under(gap)).alias("s")).agg(
         F.count(F.lit(1)).alias("ticks"), F.sum("price").alias("_sum"),
         F.min(R.non_nan(F.col("price"))).alias("low"), F.max(R.non_nan(F.col("price"))).alias("high"),
         F.min("timestamp").alias("session_start"))
-    out = sess.select("symbol", "session_start", F.col("s.end").alias("session_end"), "ticks",
+    out = sess.select("symbol", "session_start", (F.col("s.end") + F.expr("interval 1 microsecond")).alias("session_end"), "ticks",
                       (F.col("_sum") / F.col("ticks").cast("double")).alias("averagePrice"), "low", "high")
     sink = S.BatchFolderSink(f"{work}/out", {"sessions": lambda d: d})
     S.run_bounded(spark, lambda tr: [S.start(out, sink, f"{work}/checkpoint", trigger=tr)], f"{work}/control")

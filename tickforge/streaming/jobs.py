@@ -22,7 +22,7 @@ tables; with a broker use ``sources.messages.read_kafka_stream`` instead.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,13 +174,21 @@ def _state_rows(q: StreamingQuery) -> int:
     return sum(op.get("numRowsTotal", 0) for op in prog.get("stateOperators", []))
 
 
-def _run_available(start_fn: Callable[[dict], list[StreamingQuery]], timeout_s: float) -> list[StreamingQuery]:
+def _waiting(timeout_s: float | None) -> Iterator[None]:
+    """Endless turns of a waiting loop; past ``timeout_s`` an error, so that no partial result passes for a whole one."""
+    began = time.time()
+    while timeout_s is None or time.time() - began < timeout_s:
+        yield
+    raise TimeoutError(f"the stream has not reached the end of its input after {timeout_s} s")
+
+
+def _run_available(start_fn: Callable[[dict], list[StreamingQuery]], timeout_s: float | None) -> list[StreamingQuery]:
     queries = start_fn({"availableNow": True})
     try:
         for q in queries:
-            q.awaitTermination(timeout_s)
-            if q.exception() is not None:
-                raise q.exception()
+            for _ in _waiting(timeout_s):
+                if q.awaitTermination(1):  # raises what the query failed with
+                    break
     finally:
         for q in queries:
             if q.isActive:
@@ -189,7 +197,7 @@ def _run_available(start_fn: Callable[[dict], list[StreamingQuery]], timeout_s:
 
 
 def run_bounded(spark: SparkSession, start_fn: Callable[[dict], list[StreamingQuery]],
-                marker_folder: str | None, timeout_s: float = 900.0, marker_as_text: bool = False) -> None:
+                marker_folder: str | None, timeout_s: float | None = None, marker_as_text: bool = False) -> None:
     """Run queries over stored input to the end.
 
     ``start_fn(trigger)`` starts the job's queries on their checkpoints.  A
@@ -204,9 +212,8 @@ def run_bounded(spark: SparkSession, start_fn: Callable[[dict], list[StreamingQu
         return
     end_of_input_record(spark, marker_folder, as_text=marker_as_text)
     queries = start_fn({"processingTime": "200 milliseconds"})
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline:
+        for _ in _waiting(timeout_s):
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
@@ -224,16 +231,15 @@ def run_bounded(spark: SparkSession, start_fn: Callable[[dict], list[StreamingQu
             q.stop()
 
 
-def run_until_idle(queries: list[StreamingQuery], timeout_s: float = 900.0, settle_batches: int = 2) -> None:
+def run_until_idle(queries: list[StreamingQuery], timeout_s: float | None = None, settle_batches: int = 2) -> None:
     """Keep processing-time queries running until their state is empty, then stop.
 
     For jobs whose windows close on processing-time timeouts: the source is
     idle after the stored input, and timeouts keep firing on the trigger
     interval until no window is left open.
     """
-    deadline = time.time() + timeout_s
     try:
-        while time.time() < deadline:
+        for _ in _waiting(timeout_s):
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
