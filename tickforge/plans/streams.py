@@ -5,10 +5,16 @@ as a stream, runs the job to the end of the stored input (see
 ``streaming.jobs.run_bounded``) and returns what the job wrote, read back.
 Checkpoints and outputs go to a fresh folder below the session's checkpoint
 root.
+
+No tick may be late on the arrival clock.  A replay therefore either reads the
+stored topic in one micro-batch, however many files it has, or reads a copy
+staged in arrival order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,25 +23,42 @@ from tickforge.functions.timestamps import utc_day
 from tickforge.operators import ingest, messages
 from tickforge.schemas import MESSAGE, TREND_COLUMNS
 from tickforge.session import new_work_dir
-from tickforge.sources.messages import (is_end_of_input, message_text, read_message_table_stream,
-                                        stage_replay)
+from tickforge.sources.messages import (is_end_of_input, make_dirs, message_text, newest_batch,
+                                        read_message_table_stream, stage_in_order)
 from tickforge.sources.tables import read_table, table_path
 from tickforge.streaming import jobs as S
 
-#: Watermark delay on the arrival clock: records of one batch never trail the
-#: previous batch's newest arrival by more than this.
+#: Watermark delay on the arrival clock.  For a live topic it must cover how far
+#: the log partitions drift apart while they are read.
 ARRIVAL_DELAY = "10 seconds"
-#: Delay used when a replay may deliver stored files out of arrival order.
+#: Delay on the payload clock, where ticks may be late by any time.
 REPLAY_DELAY = "36500 days"
 
 
-def _raw_with_marker(spark: SparkSession, base: str, work: str,
-                     max_files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
-    path = source or table_path(base, "tick_messages")
-    raw = read_message_table_stream(spark, path, topic=None, max_files_per_trigger=max_files_per_trigger)
+def _raw_with_marker(spark: SparkSession, base: str, work: str) -> DataFrame:
+    """The stored topic, read in one micro-batch, and the folder of the end-of-input record."""
+    raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None)
     return raw.unionByName(S.marker_stream(spark, f"{work}/control", MESSAGE))
 
 
+def replay_in_order(spark: SparkSession, base: str, work: str, start_fn: Callable, stretches: int = 4,
+                    retries: int = 0, closes: bool = True) -> None:
+    """Replay the stored topic in arrival order, stopping and restarting after each stretch.
+
+    ``start_fn(raw, trigger)`` starts the job's queries on the message stream;
+    ``closes`` tells whether they hold windows that the end of input closes.
+    """
+    staged = stage_in_order(spark, read_table(spark, base, "tick_messages"), f"{work}/staged", stretches)
+    make_dirs(spark, f"{work}/topic")
+
+    def start(trigger: dict):
+        raw = read_message_table_stream(spark, f"{work}/topic", topic=None)
+        return start_fn(raw.unionByName(S.marker_stream(spark, f"{work}/control", MESSAGE)), trigger)
+
+    S.run_in_order(spark, staged, f"{work}/topic", start, f"{work}/control" if closes else None,
+                   retries=retries)
+
+
 def _trend_outputs():
     return {"messages": messages.encode_trends}
 
@@ -53,18 +76,21 @@ def _decoded_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_trend_pipeline(spark: SparkSession, raw: DataFrame, work: str, delay: str = ARRIVAL_DELAY,
-                         fail_once_at: int | None = None, trigger: dict | None = None):
+                         trigger: dict | None = None, publish: Callable[[DataFrame], None] | None = None):
     """The original job as two queries on one message stream.
 
     Trends: arrival-clock windows, emitted once when closed, written as JSON
     messages with a null key and as console lines from the same persisted
     batch.  Quarantine: rejected payloads with a reason; accepted and
     rejected counts are reported as observed metrics of that query.
+
+    ``publish`` also sends the messages of each batch elsewhere, for example to
+    a broker: ``lambda m: write_kafka(m, kafka_sink_options(servers))``.
     """
     wm = raw.withWatermark("arrival_ts", delay)
     trends = S.trend_stream(S.accepted_ticks(wm), clock="arrival_ts")
     sink = S.BatchFolderSink(f"{work}/out", _trend_outputs(), console=_console_to(f"{work}/console"),
-                             fail_once_at=fail_once_at)
+                             publish=publish and (lambda df: publish(messages.encode_trends(df))))
     q1 = S.start(trends, sink, f"{work}/checkpoint/trends", trigger=trigger)
     parsed = ingest.split_ticks(S.not_marker(raw)).observe(
         "feed_health", F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
@@ -84,62 +110,30 @@ def market_trend_stream(spark: SparkSession, base: str) -> DataFrame:
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
-def resume_trend_stream(spark: SparkSession, base: str, files: int = 8, stops: int = 2) -> DataFrame:
-    """The trend job stopped and restarted from its checkpoint mid-stream.
+def resume_trend_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The trend job stopped and restarted from its checkpoint several times.
 
-    The stored topic is staged as ``files`` arrival-ordered files read one per
-    micro-batch; the job is stopped after each of the first ``stops``
-    batches (state, offsets and outputs kept in the checkpoint) and resumed.
+    Each stop falls between two arrival times and so usually inside open
+    windows.  Windows closed by then are already written and not written again.
     """
     work = new_work_dir(spark, "resume-trend-stream")
-    staged = stage_replay(spark, read_table(spark, base, "tick_messages"), f"{work}/replay", files)
-    for _ in range(stops):
-        raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-        qs = start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY,
-                                  trigger={"processingTime": "0 seconds"})
-        _wait_batches(qs, 1)
-        for q in qs:
-            q.stop()
-    raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY, trigger=tr),
-                  f"{work}/control")
+    replay_in_order(spark, base, work, lambda raw, tr: start_trend_pipeline(spark, raw, work, trigger=tr))
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
-def _wait_batches(queries, n: int) -> None:
-    import time
-    start = {id(q): (q.lastProgress or {}).get("batchId", -1) for q in queries}
-    while True:
-        done = all(((q.lastProgress or {}).get("batchId", -1) - start[id(q)]) >= n for q in queries)
-        if done:
-            return
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
-        time.sleep(0.2)
-
-
-def exactly_once_trend_files(spark: SparkSession, base: str, fail_at_batch: int = 1) -> DataFrame:
-    """Trend files that stay exact across a failed micro-batch and a restart.
+def exactly_once_trend_files(spark: SparkSession, base: str,
+                             publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Trend files that stay exact across failed micro-batches and restarts.
 
-    The first run fails after writing part of batch ``fail_at_batch``; the
-    restart replays that batch from the checkpoint's offset log and its
-    folder is overwritten, so the output folder holds every trend once.
+    A micro-batch that fails, for example in ``publish``, after its files are
+    written is repeated from the checkpoint and overwrites its folder, so the
+    output folder holds every trend once.  A batch that fails again ends the job
+    with its error.
     """
     work = new_work_dir(spark, "exactly-once-trends")
-    staged = stage_replay(spark, read_table(spark, base, "tick_messages"), f"{work}/replay", 4)
-    raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-    try:
-        S.run_bounded(spark, lambda tr: start_trend_pipeline(
-            spark, raw, work, delay=REPLAY_DELAY, fail_once_at=fail_at_batch, trigger=tr), None)
-    except Exception as failure:
-        if "injected failure" not in str(failure):
-            raise
-    raw = _raw_with_marker(spark, base, work, max_files_per_trigger=1, source=staged)
-    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, delay=REPLAY_DELAY, trigger=tr),
-                  f"{work}/control")
-    return spark.read.parquet(f"{work}/out/messages").transform(messages.decode_trend_messages) \
-        .select(*TREND_COLUMNS)
+    replay_in_order(spark, base, work, lambda raw, tr: start_trend_pipeline(
+        spark, raw, work, trigger=tr, publish=publish), retries=1)
+    return _decoded_trends(spark, f"{work}/out/messages")
 
 
 def trend_alert_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -155,14 +149,19 @@ def trend_alert_stream(spark: SparkSession, base: str) -> DataFrame:
                                                            "value")
 
 
-def idle_close_trend_stream(spark: SparkSession, base: str) -> DataFrame:
+def idle_close_trend_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Arrival-clock trends closed by a processing-time timeout while the source idles."""
     work = new_work_dir(spark, "idle-close-trends")
-    raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None)
-    trends = S.idle_close_trends(S.accepted_ticks(raw), clock="arrival_ts")
-    q = S.start(trends, S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d}), f"{work}/checkpoint",
-                trigger={"processingTime": "500 milliseconds"})
-    S.run_until_idle([q])
+    raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None,
+                                    max_files_per_trigger=files_per_batch)
+    raw = raw.unionByName(S.marker_stream(spark, f"{work}/control", MESSAGE))
+    sink = S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d})
+
+    def start(catching_up: bool):
+        trends = S.idle_close_trends(S.accepted_ticks(raw), clock="arrival_ts", catching_up=catching_up)
+        return S.start(trends, sink, f"{work}/checkpoint", trigger={"processingTime": "500 milliseconds"})
+
+    S.run_idle_close(spark, start, f"{work}/control")
     return spark.read.parquet(f"{work}/out/trends").select(*TREND_COLUMNS)
 
 
@@ -187,25 +186,25 @@ def read_tick_stream(spark: SparkSession, base: str, topic: str = "raw_stock_tic
     return spark.read.parquet(f"{work}/out")
 
 
-def dedupe_redelivered_messages(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
+LOG_POSITION = ["topic", "msg_partition", "msg_offset"]
+
+
+def dedupe_redelivered_messages(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """One row per log position; copies of a seen position are never emitted again.
 
-    Copies of a record are identical, arrival time included, so the
-    de-duplication key includes ``arrival_ts`` and a watermark on it bounds
-    the state: once the watermark passes a position's arrival time its state
-    is dropped, and any later copy is behind the watermark and dropped too.
+    A copy may come however late, so the checkpoint keeps every seen position:
+    three short values each, spread over the state partitions.
     """
     work = new_work_dir(spark, "dedupe-redelivered")
-    raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None)
-    d = (raw.withWatermark("arrival_ts", delay)
-         .dropDuplicates(["topic", "msg_partition", "msg_offset", "arrival_ts"]))
+    d = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None,
+                                  max_files_per_trigger=files_per_batch).dropDuplicates(LOG_POSITION)
     sink = S.BatchFolderSink(f"{work}/out", {"records": lambda x: x})
     S.run_bounded(spark, lambda tr: [S.start(d, sink, f"{work}/checkpoint", trigger=tr)], None)
     return spark.read.parquet(f"{work}/out/records").select(
         "topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "arrival_ts")
 
 
-def land_ticks_to_archive(spark: SparkSession, base: str, delay: str = "1 hour") -> DataFrame:
+def land_ticks_to_archive(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """Land the topic as a typed tick table partitioned by payload day.
 
     Redelivered copies of a log position are dropped before parsing; every
@@ -214,9 +213,8 @@ def land_ticks_to_archive(spark: SparkSession, base: str, delay: str = "1 hour")
     of the same batch, so each record lands once across restarts.
     """
     work = new_work_dir(spark, "land-ticks")
-    raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None)
-    d = (raw.withWatermark("arrival_ts", delay)
-         .dropDuplicates(["topic", "msg_partition", "msg_offset", "arrival_ts"]))
+    d = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None,
+                                  max_files_per_trigger=files_per_batch).dropDuplicates(LOG_POSITION)
     parsed = ingest.split_ticks(d)
     table = f"{work}/ticks"
 
@@ -240,88 +238,81 @@ def land_ticks_to_archive(spark: SparkSession, base: str, delay: str = "1 hour")
                                             "timestamp", "arrival_ts", "day")
 
 
-def latest_price_per_symbol(spark: SparkSession, base: str) -> DataFrame:
-    """Serving table of each symbol's newest tick (by payload time), upserted per batch.
+def start_latest_prices(spark: SparkSession, raw: DataFrame, work: str, trigger: dict | None = None):
+    """Keep the serving table of each symbol's newest tick (by payload time) below ``work``.
 
-    The streaming aggregate keeps one row per symbol in state; each batch's
-    updated symbols replace their rows in the next version of the serving
-    table, written to ``v=batch_id``.
+    The streaming aggregate holds one row per symbol.  Each batch writes a new
+    version of the table: the newest earlier version with the batch's symbols
+    replaced.  Versions are found in storage, so a restarted job goes on from
+    the last one.
     """
-    work = new_work_dir(spark, "latest-price")
-    raw = read_message_table_stream(spark, table_path(base, "tick_messages"), topic=None)
-    t = S.accepted_ticks(raw)
     order = F.struct("timestamp", "arrival_ts", "msg_partition", "msg_offset")
-    latest = t.groupBy("symbol").agg(
+    latest = S.accepted_ticks(raw).groupBy("symbol").agg(
         F.max_by(F.struct("price", "volume", "timestamp"), order).alias("last"),
         F.count(F.lit(1)).alias("ticks"))
     serving = f"{work}/serving"
-    state = {"version": None}
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        rows = df.select("symbol", "last.price", "last.volume", "last.timestamp", "ticks")
-        prev = state["version"]
-        if prev is not None:
-            old = spark.read.parquet(f"{serving}/v={prev}")
-            rows = old.join(rows.select("symbol"), "symbol", "left_anti").unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{serving}/v={batch_id}")
-        state["version"] = batch_id
+        rows = df.select("symbol", "last.price", "last.volume", "last.timestamp", "ticks").persist()
+        previous = newest_batch(spark, serving, before=batch_id)
+        table = rows
+        if previous is not None:
+            old = spark.read.parquet(previous)
+            table = old.join(rows.select("symbol"), "symbol", "left_anti").unionByName(rows)
+        table.write.mode("overwrite").parquet(f"{serving}/batch_id={batch_id}")
+        rows.unpersist()
 
-    S.run_bounded(spark, lambda tr: [S.start(latest, upsert, f"{work}/checkpoint", mode="update", trigger=tr)],
-                  None)
-    return spark.read.parquet(f"{serving}/v={state['version']}")
+    return [S.start(latest, upsert, f"{work}/checkpoint", mode="update", trigger=trigger)]
 
 
-def cumulative_symbol_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Running per-symbol statistics over all closed arrival windows so far.
+def latest_price_per_symbol(spark: SparkSession, base: str) -> DataFrame:
+    """Serving table of each symbol's newest tick, after several restarts of its job."""
+    work = new_work_dir(spark, "latest-price")
+    replay_in_order(spark, base, work, lambda raw, tr: start_latest_prices(spark, raw, work, tr),
+                    closes=False)
+    return spark.read.parquet(newest_batch(spark, f"{work}/serving"))
+
+
+def start_cumulative_stats(spark: SparkSession, raw: DataFrame, work: str, trigger: dict | None = None):
+    """Write running per-symbol statistics of all closed arrival windows below ``work``.
 
-    Closed one-minute windows come out of the streaming aggregate in window
-    order; each batch adds their partial sums to the per-symbol totals kept
-    as a small table in the checkpoint folder (``totals/batch_id=N``), so a
-    replayed batch recomputes from the previous batch's totals.
+    Windows close in time order.  Each batch adds its windows to the totals of
+    the newest earlier batch, one row per symbol, which lie beside the
+    checkpoint: a repeated batch or a restarted job starts from the same totals.
     """
-    work = new_work_dir(spark, "cumulative-stats")
-    raw = _raw_with_marker(spark, base, work).withWatermark("arrival_ts", ARRIVAL_DELAY)
-    stats = S.window_stats_stream(S.accepted_ticks(raw))
-    totals_root = f"{work}/checkpoint/totals"
-    out_root = f"{work}/out"
-    last = {"batch": None}
+    stats = S.window_stats_stream(S.accepted_ticks(raw.withWatermark("arrival_ts", ARRIVAL_DELAY)))
+    totals = f"{work}/checkpoint/totals"
 
     def accumulate(df: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("symbol").orderBy("windowEndTimestamp").rowsBetween(
-            Window.unboundedPreceding, 0)
-        inc = (df.withColumn("_n", F.sum("ticks").over(w))
-               .withColumn("_s", F.sum("price_sum").over(w))
-               .withColumn("_lo", F.min("low").over(w))
-               .withColumn("_hi", F.max("high").over(w)))
-        if last["batch"] is not None:
-            prev = spark.read.parquet(f"{totals_root}/batch_id={last['batch']}")
-            inc = inc.join(prev, "symbol", "left")
-        else:
-            inc = (inc.withColumn("t_n", F.lit(0).cast("long")).withColumn("t_s", F.lit(0.0))
-                   .withColumn("t_lo", F.lit(None).cast("double")).withColumn("t_hi", F.lit(None).cast("double")))
-        rows = inc.select(
-            "symbol", "windowEndTimestamp",
-            (F.coalesce("t_n", F.lit(0)) + F.col("_n")).alias("ticks_to_date"),
-            ((F.coalesce("t_s", F.lit(0.0)) + F.col("_s")) /
-             (F.coalesce("t_n", F.lit(0)) + F.col("_n")).cast("double")).alias("average_to_date"),
-            F.least("t_lo", "_lo").alias("low_to_date"), F.greatest("t_hi", "_hi").alias("high_to_date"),
-            (F.coalesce("t_s", F.lit(0.0)) + F.col("_s")).alias("_sum_to_date")).persist()
-        rows.drop("_sum_to_date").write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
-        lastw = Window.partitionBy("symbol").orderBy(F.desc("windowEndTimestamp"))
-        newest = (rows.withColumn("_r", F.row_number().over(lastw)).where("_r = 1")
-                  .select("symbol", F.col("ticks_to_date").alias("t_n"), F.col("_sum_to_date").alias("t_s"),
-                          F.col("low_to_date").alias("t_lo"), F.col("high_to_date").alias("t_hi")))
-        if last["batch"] is not None:
-            prev = spark.read.parquet(f"{totals_root}/batch_id={last['batch']}")
-            newest = prev.join(newest.select("symbol"), "symbol", "left_anti").unionByName(newest)
-        newest.write.mode("overwrite").parquet(f"{totals_root}/batch_id={batch_id}")
+        found = newest_batch(spark, totals, before=batch_id)
+        schema = "symbol STRING, t_n BIGINT, t_s DOUBLE, t_lo DOUBLE, t_hi DOUBLE"
+        before = spark.read.schema(schema).parquet(found) if found else spark.createDataFrame([], schema)
+        w = Window.partitionBy("symbol").orderBy("windowEndTimestamp").rowsBetween(Window.unboundedPreceding, 0)
+        n = F.coalesce("t_n", F.lit(0)) + F.sum("ticks").over(w)
+        total = F.coalesce("t_s", F.lit(0.0)) + F.sum("price_sum").over(w)
+        rows = df.join(before, "symbol", "left").select(
+            "symbol", "windowEndTimestamp", n.alias("ticks_to_date"), total.alias("_sum"),
+            F.least("t_lo", F.min("low").over(w)).alias("low_to_date"),
+            F.greatest("t_hi", F.max("high").over(w)).alias("high_to_date")).persist()
+        (rows.withColumn("average_to_date", F.col("_sum") / F.col("ticks_to_date").cast("double")).drop("_sum")
+         .write.mode("overwrite").parquet(f"{work}/out/batch_id={batch_id}"))
+        last = F.max_by(F.struct(F.col("ticks_to_date").alias("t_n"), F.col("_sum").alias("t_s"),
+                                 F.col("low_to_date").alias("t_lo"), F.col("high_to_date").alias("t_hi")),
+                        "windowEndTimestamp")
+        newest = rows.groupBy("symbol").agg(last.alias("t")).select("symbol", "t.*")
+        (before.join(newest.select("symbol"), "symbol", "left_anti").unionByName(newest)
+         .write.mode("overwrite").parquet(f"{totals}/batch_id={batch_id}"))
         rows.unpersist()
-        last["batch"] = batch_id
 
-    S.run_bounded(spark, lambda tr: [S.start(stats, accumulate, f"{work}/checkpoint/query", trigger=tr)],
-                  f"{work}/control")
-    return spark.read.parquet(out_root).select("symbol", "windowEndTimestamp", "ticks_to_date",
-                                               "average_to_date", "low_to_date", "high_to_date")
+    return [S.start(stats, accumulate, f"{work}/checkpoint/query", trigger=trigger)]
+
+
+def cumulative_symbol_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Running per-symbol statistics over all arrival windows, across several restarts of the job."""
+    work = new_work_dir(spark, "cumulative-stats")
+    replay_in_order(spark, base, work, lambda raw, tr: start_cumulative_stats(spark, raw, work, tr))
+    return spark.read.parquet(f"{work}/out").select("symbol", "windowEndTimestamp", "ticks_to_date",
+                                                    "average_to_date", "low_to_date", "high_to_date")
 
 
 def heavy_hitter_symbols_stream(spark: SparkSession, base: str, threshold: float = 0.05) -> DataFrame:
@@ -387,7 +378,6 @@ def file_tick_stream_trends(spark: SparkSession, base: str) -> DataFrame:
     drop = f"{work}/drop"
     lines.repartition("minute").write.partitionBy("minute").mode("overwrite").text(drop)
     control = f"{work}/control"
-    from tickforge.sources.messages import make_dirs
     make_dirs(spark, control)
     stream = (spark.readStream.schema("value STRING").option("recursiveFileLookup", "true").text(drop)
               .unionByName(spark.readStream.schema("value STRING").text(control)))

@@ -70,14 +70,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints, staged replays and lineage cuts all go below it, so
-    they survive the loss of an executor.  When the setting is missing (a
-    local test session) a folder below the system temp dir is chosen and
-    recorded in the session so later calls agree.
+    they survive the loss of an executor.  When a local session lacks the
+    setting, a folder below the system temp dir is chosen and recorded in the
+    session so later calls agree; on a cluster that is an error, because its
+    machines do not share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
         root = os.path.join(tempfile.gettempdir(), "tickforge-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -75,6 +75,8 @@ def read_message_table_stream(spark: SparkSession, path: str, topic: str | None
     folder, name = _folder_and_filter(spark, path)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     df = reader.parquet(folder)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
@@ -82,9 +84,7 @@ def read_message_table_stream(spark: SparkSession, path: str, topic: str | None
 
 
 def _folder_and_filter(spark: SparkSession, path: str) -> tuple[str, str | None]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return str(p.getParent().toString()), p.getName()
     return path, None
@@ -96,15 +96,21 @@ def message_text(df: DataFrame) -> DataFrame:
                      F.make_valid_utf8(F.col("msg_value").cast("string")).alias("value"), "arrival_ts")
 
 
-def stage_replay(spark: SparkSession, messages: DataFrame, folder: str, files: int) -> str:
-    """Copy a message table into ``files`` files, each a contiguous arrival range.
+def stage_in_order(spark: SparkSession, messages: DataFrame, folder: str, stretches: int = 4) -> list[str]:
+    """Copy a message table into folders of consecutive arrival times; return them in order.
 
-    Used to replay a stored stretch of the topic in several micro-batches.
+    The stretches hold about equally many messages.  Messages of one arrival time
+    stay together, so a copy of a message never comes after later ones.  Messages
+    without an arrival time come first.
     """
-    (messages.repartitionByRange(files, "arrival_ts", "msg_partition", "msg_offset")
-     .sortWithinPartitions("arrival_ts", "msg_partition", "msg_offset")
-     .write.mode("overwrite").parquet(folder))
-    return folder
+    at = F.unix_micros("arrival_ts")
+    cuts = messages.select(F.percentile_approx(at, [i / stretches for i in range(1, stretches)])).head()[0] or []
+    number = F.lit(0)
+    for cut in sorted(set(cuts)):
+        number = number + F.when(at > cut, 1).otherwise(0)
+    messages.withColumn("stretch", number).write.partitionBy("stretch").parquet(folder)
+    numbers = sorted(int(n.removeprefix("stretch=")) for n in _names(spark, folder) if n.startswith("stretch="))
+    return [f"{folder}/stretch={n}" for n in numbers]
 
 
 #: Payload of the end-of-input control record: a parseable tick far in the future.
@@ -141,11 +147,42 @@ def is_end_of_input(clock: str, marker_col: str = "msg_offset"):
     return F.coalesce(mark & (F.col(clock) >= F.to_timestamp(F.lit(END_OF_INPUT_TIME))), F.lit(False))
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` on whatever file system it names (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+    fs, p = _file_system(spark, path)
+    fs.mkdirs(p)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into ``folder`` on the same file system."""
+    fs, p = _file_system(spark, path)
+    _, target = _file_system(spark, folder)
+    fs.mkdirs(target)
+    if not fs.rename(p, target):
+        raise OSError(f"cannot move {path} into {folder}")
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _file_system(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def newest_batch(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The completely written folder ``batch_id=N`` below ``root`` with the greatest N, or N < ``before``.
+
+    A batch that is repeated after a failure or a restart thereby starts from
+    the same earlier result as the first time.
+    """
+    numbers = [int(n.removeprefix("batch_id=")) for n in _names(spark, root) if n.startswith("batch_id=")]
+    for n in sorted(numbers, reverse=True):
+        if (before is None or n < before) and "_SUCCESS" in _names(spark, f"{root}/batch_id={n}"):
+            return f"{root}/batch_id={n}"
+    return None
 
 
 def publish_ticks_to_folder(encoded: DataFrame, folder: str, partitions: int = 3,

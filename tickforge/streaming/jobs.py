@@ -14,6 +14,10 @@ Building blocks:
 * ``run_bounded``         - drive queries over a stored stretch of the topic to
   the end: process what is there, append the end-of-input record, and wait
   until every window has been emitted.
+* ``run_in_order``        - the same for a topic staged in arrival order: the job
+  is stopped after each stretch and restarted from its checkpoint.
+* ``run_idle_close``      - catch up with the stored input, then let timeouts
+  close the windows.
 
 The registered replays in ``tickforge.plans.streams`` wire these to stored
 tables; with a broker use ``sources.messages.read_kafka_stream`` instead.
@@ -24,6 +28,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickforge.functions import trend_rules as R
 from tickforge.operators import ingest
 from tickforge.operators.windows import trends_from_stats
-from tickforge.sources.messages import DEFAULT_TOPIC, end_of_input_record, is_end_of_input, make_dirs
+from tickforge.sources.messages import DEFAULT_TOPIC, end_of_input_record, is_end_of_input, make_dirs, move_into
 
 ONE_MINUTE = "1 minute"
 
@@ -78,7 +83,8 @@ _STATE_SCHEMA = "ticks BIGINT, price_sum DOUBLE, low DOUBLE, high DOUBLE"
 
 
 def idle_close_trends(ticks: DataFrame, clock: str = "arrival_ts", grace_ms: int = 1000,
-                      idle_ms: int = 1000, threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
+                      idle_ms: int = 1000, threshold: float = R.DEFAULT_THRESHOLD,
+                      catching_up: bool = False) -> DataFrame:
     """Trends closed by a processing-time timeout instead of the watermark.
 
     State per (symbol, window end) is count, sum, low and high.  The timeout
@@ -86,6 +92,11 @@ def idle_close_trends(ticks: DataFrame, clock: str = "arrival_ts", grace_ms: int
     ``idle_ms`` after the last tick when the window end has already passed
     (a replay of old data), and the window is emitted once and forgotten,
     whether or not more ticks arrive.
+
+    A job that reads a backlog over several micro-batches may see a window's
+    next tick long after the timeout.  Run it with ``catching_up`` until the
+    backlog is read: timeouts are then only set anew.  Restarted from the same
+    checkpoint without it, the job closes the windows it has collected.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -97,6 +108,10 @@ def idle_close_trends(ticks: DataFrame, clock: str = "arrival_ts", grace_ms: int
 
         import pandas as pd
         symbol, end_ms = key
+        if state.hasTimedOut and catching_up:
+            state.setTimeoutDuration(idle_ms)
+            yield pd.DataFrame(columns=["symbol", "windowEndTimestamp", "ticks", "price_sum", "low", "high"])
+            return
         if state.hasTimedOut:
             n, s, lo, hi = state.get
             state.remove()
@@ -128,18 +143,19 @@ class BatchFolderSink:
 
     The micro-batch is persisted once and every output function reads the
     same rows, so, for example, the JSON messages and the console lines of a
-    trend batch always agree.
+    trend batch always agree.  ``publish`` is called last with the same rows,
+    for a target that cannot be overwritten, such as a broker: a repeated batch
+    reaches it again.
     """
 
     def __init__(self, root: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
                  fmt: str = "parquet", console: Callable[[DataFrame, int], None] | None = None,
-                 fail_once_at: int | None = None):
+                 publish: Callable[[DataFrame], None] | None = None):
         self.root = root.rstrip("/")
         self.outputs = outputs
         self.fmt = fmt
         self.console = console
-        self.fail_once_at = fail_once_at
-        self._failed = False
+        self.publish = publish
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -148,11 +164,10 @@ class BatchFolderSink:
                 out = fn(df)
                 path = f"{self.root}/{name}/batch_id={batch_id}"
                 out.write.mode("overwrite").format(self.fmt).save(path)
-                if self.fail_once_at == batch_id and not self._failed:
-                    self._failed = True
-                    raise RuntimeError(f"injected failure after writing {name} of batch {batch_id}")
             if self.console is not None:
                 self.console(df, batch_id)
+            if self.publish is not None:
+                self.publish(df)
         finally:
             df.unpersist()
 
@@ -231,25 +246,60 @@ def run_bounded(spark: SparkSession, start_fn: Callable[[dict], list[StreamingQu
             q.stop()
 
 
-def run_until_idle(queries: list[StreamingQuery], timeout_s: float | None = None, settle_batches: int = 2) -> None:
-    """Keep processing-time queries running until their state is empty, then stop.
+def run_in_order(spark: SparkSession, stretches: list[str], source: str,
+                 start_fn: Callable[[dict], list[StreamingQuery]], marker_folder: str | None,
+                 timeout_s: float | None = None, retries: int = 0) -> None:
+    """Feed a job one stretch of its topic after the other, then the end of input.
 
-    For jobs whose windows close on processing-time timeouts: the source is
-    idle after the stored input, and timeouts keep firing on the trigger
-    interval until no window is left open.
+    ``stretches`` are folders of consecutive arrival times (see
+    ``sources.messages.stage_in_order``).  Each is moved into ``source``, the
+    folder that the job watches, and the job runs until it has read it and
+    stops.  The next run resumes from the checkpoint, open windows included.  A
+    run that fails is started again up to ``retries`` times.  A job that never
+    drops its state has no windows to close and takes no ``marker_folder``.
     """
-    try:
-        for _ in _waiting(timeout_s):
-            for q in queries:
-                if q.exception() is not None:
-                    raise q.exception()
-            progs = [q.lastProgress for q in queries]
-            if all(p is not None and p.get("batchId", -1) >= settle_batches for p in progs) and \
-                    all(_state_rows(q) == 0 and not q.status.get("isDataAvailable") for q in queries):
+    for folder in stretches:
+        move_into(spark, folder, source)
+        for left in range(retries, -1, -1):
+            try:
+                _run_available(start_fn, timeout_s)
                 break
-            time.sleep(0.5)
-    finally:
-        for q in queries:
+            except StreamingQueryException:
+                if left == 0:
+                    raise
+    if marker_folder is not None:
+        run_bounded(spark, start_fn, marker_folder, timeout_s)
+
+
+def _is_idle(q: StreamingQuery) -> bool:
+    """Whether the query has looked for input and found none."""
+    if q.exception() is not None:
+        raise q.exception()
+    prog = q.lastProgress
+    return prog is not None and prog["numInputRows"] == 0 and not q.status["isDataAvailable"]
+
+
+def run_idle_close(spark: SparkSession, start_fn: Callable[[bool], StreamingQuery], marker_folder: str,
+                   timeout_s: float | None = None) -> None:
+    """Run a job whose windows close on timeouts over stored input.
+
+    ``start_fn(catching_up)`` starts it on its checkpoint.  The first run reads
+    everything stored and closes nothing.  The second is woken by the
+    end-of-input record, as a live job is by its next message, and runs until
+    the timeouts have closed every window.
+    """
+    for catching_up in (True, False):
+        if not catching_up:
+            end_of_input_record(spark, marker_folder)
+        q = start_fn(catching_up)
+        try:
+            woken = catching_up
+            for _ in _waiting(timeout_s):
+                woken = woken or any(p["numInputRows"] > 0 for p in q.recentProgress)
+                if _is_idle(q) and woken and (catching_up or _state_rows(q) == 0):
+                    break
+                time.sleep(0.2)
+        finally:
             q.stop()
 
 
