@@ -31,6 +31,10 @@ FIELD_CASES = [
     ("f15", "price", "NaN", None),
     ("f16", "volume", "12.9", 12), ("f17", "volume", '"12"', 12), ("f18", "volume", "null", 0),
     ("f19", "volume", "4294967297", 1),
+    ("integer of 45 digits", "volume", "1" + "0" * 43 + "7", (10 ** 44 + 7) % 2 ** 32),
+    ("negative integer of 45 digits", "volume", "-1" + "0" * 43 + "7", -7),
+    ("integer beyond 64 bits", "volume", str(2 ** 64 + 5), 5), ("whole number with a fraction", "volume", "500.0", 500),
+    ("trailing zero kept", "symbol", "1.50", "1.50"), ("exponent kept", "symbol", "1e3", "1e3"),
     ("f20", "timestamp", '"2024-01-01T10:00:00.123456789Z"', dt.datetime(2024, 1, 1, 10, 0, 0, 123456)),
     ("f21", "timestamp", '"2024-01-01T10:00:00-05:00"', dt.datetime(2024, 1, 1, 15, 0)),
     ("f22", "timestamp", '"2024-01-01T10:00+01:00"', dt.datetime(2024, 1, 1, 9, 0)),
@@ -66,6 +70,15 @@ def test_field_cases(spark):
             assert got == expected, (cid, got, expected)
 
 
+def test_strict_volume_is_written_as_an_integer(spark):
+    rows = [(i, 0, None, bytearray(_with("volume", v).encode()), None) for i, v in enumerate(("500", "500.0", "5e2"))]
+    df = spark.createDataFrame(rows, "msg_offset BIGINT, msg_partition INT, msg_key BINARY, msg_value BINARY, "
+                                     "arrival_ts TIMESTAMP")
+    out = {r.msg_offset: r for r in ingest.strict_parse_ticks(df).collect()}
+    assert out[0].volume == 500 and out[0].reason is None
+    assert out[1].reason == out[2].reason == "volume is not a 32-bit JSON integer"
+
+
 def test_string_nan_price(spark):
     r = _parse(spark, [_with("price", '"NaN"')])[0]
     assert r.reason is None and r.price != r.price

@@ -62,11 +62,12 @@ def test_returns_and_rolling_match_brute_force(spark):
                 assert roll[r[0]].rolling_std == pytest.approx(sd, rel=1e-9)
 
 
-def test_ewma_matches_brute_force(spark):
+@pytest.mark.parametrize("alpha", [0.1, 0.9, 1.0])  # 0.9 cuts the hot symbol into several pieces
+def test_ewma_matches_brute_force(spark, alpha):
     df, rows = _archive(spark)
-    got = {r.tick_id: r.ewma for r in series.ewma_price(df, alpha=0.1).collect()}
+    got = {r.tick_id: r.ewma for r in series.ewma_price(df, alpha=alpha).collect()}
     for sym, seq in _ordered(rows).items():
         e = None
         for r in seq:
-            e = r[2] if e is None else 0.1 * r[2] + 0.9 * e
+            e = r[2] if e is None else alpha * r[2] + (1 - alpha) * e
             assert got[r[0]] == pytest.approx(e, rel=1e-9)

@@ -50,18 +50,31 @@ def json_type(value: Column) -> Column:
     """JSON type of a variant value.
 
     One of ``string``, ``boolean``, ``integer``, ``float``, ``null``,
-    ``container``; SQL null for an absent value.
+    ``container``; SQL null for an absent value.  Integers beyond 64 bits are
+    reported as ``float``; ``number_text`` tells them apart.
     """
     sch = F.schema_of_variant(value)
     return (F.when(sch == "STRING", "string")
             .when(sch == "BOOLEAN", "boolean")
             .when(sch.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(sch.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
             .when(sch.startswith("DECIMAL") | sch.isin("DOUBLE", "FLOAT"), "float")
             .when(sch == "VOID", "null")
             .when(sch.isNotNull(), "container"))
 
 
+def number_text(text: Column, value: Column, key: str, kind: Column, kinds: tuple[str, ...]) -> Column:
+    """The number ``value`` under ``key`` as written in the payload, for the given JSON types; else null.
+
+    A variant keeps a number's value but not its digits: ``1.50`` becomes 1.5
+    and an integer of more than 38 digits a double.  The digits are taken from the
+    last such key of the text, nested ones included, that has this value.
+    """
+    number = F.variant_get(value, "$", "double")
+    written = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*(-?\d[\d.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double") == number)
+    return F.when(kind.isin(*kinds), F.try_element_at(same, F.lit(-1)))
+
+
 def _as_string(value: Column) -> Column:
     return F.variant_get(value, "$", "string")
 
@@ -74,8 +87,13 @@ def _d2i(d: Column) -> Column:
             .otherwise(d.cast("int")))
 
 
-def _low32(n: Column) -> Column:
-    """Low 32 bits of an integral value as a signed int."""
+def _low32(digits: Column) -> Column:
+    """Low 32 bits, as a signed int, of an integer of any length given as text.
+
+    10^32 is a multiple of 2^32, so the last 32 digits decide.
+    """
+    size = F.right(F.ltrim(digits, F.lit("-")), F.lit(32)).cast("decimal(38,0)")
+    n = F.when(digits.startswith("-"), -size).otherwise(size)
     m = F.pmod(n, F.lit(_TWO_32).cast("decimal(38,0)")).cast("long")
     return F.when(m > _INT_MAX, m - _TWO_32).otherwise(m).cast("int")
 
@@ -86,11 +104,14 @@ _JAVA_SPECIAL = r"^[+-]?(NaN|Infinity)$"
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
-def coerce_symbol(value: Column, kind: Column) -> Column:
+_INTEGER = r"^-?\d+\z"
+
+
+def coerce_symbol(value: Column, kind: Column, number: Column) -> Column:
     return (F.when(kind == "string", _as_string(value))
             .when(kind == "null", F.lit("null"))
             .when(kind == "container", F.lit(""))
-            .when(kind.isNotNull(), _as_string(value)))
+            .when(kind.isNotNull(), F.coalesce(number, _as_string(value))))
 
 
 def _string_to_double(text: Column) -> Column:
@@ -115,9 +136,10 @@ def _string_to_int(text: Column) -> Column:
             .otherwise(F.when(t.rlike(_DECIMAL), _d2i(as_double)).otherwise(F.lit(0))))
 
 
-def coerce_volume(value: Column, kind: Column) -> Column:
+def coerce_volume(value: Column, kind: Column, number: Column) -> Column:
     text = _as_string(value)
-    return (F.when(kind == "integer", _low32(text.try_cast("decimal(38,0)")))
+    return (F.when(kind == "integer", _low32(text))
+            .when(number.rlike(_INTEGER), _low32(number))
             .when(kind == "float", _d2i(text.try_cast("double")))
             .when(kind == "string", _string_to_int(text))
             .when(kind == "boolean",

@@ -4,10 +4,10 @@
 laid out like ``java.lang.Double.toString``: plain with at least one fraction
 digit when ``1e-3 <= |x| < 1e7`` (``150.0``, ``150.25``), otherwise scientific
 (``1.5E7``, ``1.0E-4``), and the words ``NaN``, ``Infinity``, ``-Infinity``.
-It is computed on the JVM: the value is formatted with 15, 16 and 17
-significant digits and the first that reads back exactly is kept, which is
-the shortest one (at most one decimal of 15 or fewer digits lies within half
-an ulp of a double).
+Spark's own text of a double has that layout but is not always the shortest.
+At most one decimal of 15 or fewer digits lies within half an ulp of a double,
+so a text that short is right.  Otherwise the value is formatted with 15, 16 and
+17 significant digits and the first that reads back exactly is kept.
 
 ``instant_text`` renders a UTC timestamp as ``yyyy-MM-ddTHH:mm:ss`` followed by
 a 3- or 6-digit fraction only when it is non-zero, then ``Z``.  The session
@@ -19,42 +19,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-def _sci_parts(x: Column):
-    ax = F.abs(x)
-    c15 = F.format_string("%.14e", ax)
-    c16 = F.format_string("%.15e", ax)
-    c17 = F.format_string("%.16e", ax)
-    pick = (F.when(c15.cast("double") == ax, c15)
-            .when(c16.cast("double") == ax, c16)
-            .otherwise(c17))
-    mantissa = F.regexp_replace(F.regexp_extract(pick, r"^([0-9.]+)e", 1), r"\.", "")
-    digits = F.regexp_replace(mantissa, r"0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(pick, r"e([+-][0-9]+)$", 1).cast("int")
-    return ax, digits, exp
+
+def _shortest_scientific(ax: Column) -> Column:
+    """Shortest of three scientific forms that reads back as the positive number ``ax``."""
+    forms = F.array(*(F.format_string(f"%.{n}e", ax) for n in (14, 15, 16)))
+    return F.filter(forms, lambda t: t.cast("double") == ax)[0]
+
+
+def _laid_out(scientific: Column) -> Column:
+    """``d.ddde+xx`` without trailing zeros, plain for exponents -3 to 6."""
+    exp = F.substring_index(scientific, "e", -1).cast("int")
+    digits = F.rtrim(F.replace(F.substring_index(scientific, "e", 1), F.lit("."), F.lit("")), F.lit("0"))
+    whole = F.when(exp.between(-3, -1), F.lit(0)).when(exp.between(0, 6), exp + 1).otherwise(F.lit(1))
+    padded = F.when(exp.between(-3, -1), F.concat(F.repeat(F.lit("0"), -exp - 1), digits)).otherwise(
+        F.rpad(digits, F.greatest(F.length(digits), whole + 1), F.lit("0")))
+    head = F.when(whole == 0, F.lit("0")).otherwise(F.substr(padded, F.lit(1), whole))
+    tail = F.when(exp.between(-3, 6), F.lit("")).otherwise(F.concat(F.lit("E"), exp.cast("string")))
+    return F.concat(head, F.lit("."), F.substr(padded, whole + 1), tail)
 
 
 def double_text(x: Column) -> Column:
     """Shortest round-trip text of a double in the JVM's layout (see module doc)."""
-    ax, digits, exp = _sci_parts(x)
-    n = F.length(digits)
-    # plain layout, exponent >= 0: integer part is the first exp+1 digits.
-    int_part = F.rpad(digits, F.greatest(exp + 1, n).cast("int"), "0")
-    plain_pos = F.concat(F.substr(int_part, F.lit(1), exp + 1), F.lit("."),
-                         F.when(n > exp + 1, F.substr(digits, exp + 2, n)).otherwise(F.lit("0")))
-    plain_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    plain = F.when(exp >= 0, plain_pos).otherwise(plain_neg)
-    sci = F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."),
-                   F.when(n > 1, F.substr(digits, F.lit(2), n)).otherwise(F.lit("0")),
-                   F.lit("E"), exp.cast("string"))
-    body = F.when((ax >= 1e-3) & (ax < 1e7), plain).otherwise(sci)
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return (F.when(F.isnan(x), F.lit("NaN"))
-            .when(x == float("inf"), F.lit("Infinity"))
-            .when(x == float("-inf"), F.lit("-Infinity"))
-            .when(x == 0, F.when(F.substr(x.cast("string"), F.lit(1), F.lit(1)) == "-",
-                                 F.lit("-0.0")).otherwise(F.lit("0.0")))
-            .otherwise(F.concat(sign, body)))
+    own = x.cast("string")
+    # a function of an array element is computed once for each value it is given
+    long_text = F.transform(F.array(_shortest_scientific(F.abs(x))), _laid_out)[0]
+    short = (F.length(own) <= 16) | F.isnan(x) | (x == 0)
+    return F.when(short, own).otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), long_text))
 
 
 def instant_text(ts: Column) -> Column:

@@ -69,7 +69,12 @@ def _documents(messages: DataFrame, keep: list[str], value_col: str) -> DataFram
     fields = [J.field(doc, k).alias(f"_f_{k}") for k in J.TICK_KEYS]
     staged = staged.select(*keep, "_raw", "_text", "_doc", *fields)
     kinds = [J.json_type(F.col(f"_f_{k}")).alias(f"_k_{k}") for k in J.TICK_KEYS]
-    return staged.select("*", *kinds)
+    staged = staged.select("*", *kinds)
+    text = F.col("_text")
+    return staged.select(
+        "*",
+        J.number_text(text, F.col("_f_symbol"), "symbol", F.col("_k_symbol"), ("integer", "float")).alias("_n_symbol"),
+        J.number_text(text, F.col("_f_volume"), "volume", F.col("_k_volume"), ("float",)).alias("_n_volume"))
 
 
 def parse_payloads(messages: DataFrame, keep: list[str], value_col: str = "msg_value",
@@ -88,9 +93,9 @@ def parse_payloads(messages: DataFrame, keep: list[str], value_col: str = "msg_v
                 J.strict_price(f["price"], kd["price"]).alias("_price"),
                 J.strict_volume(f["volume"], kd["volume"]).alias("_volume")]
     else:
-        vals = [J.coerce_symbol(f["symbol"], kd["symbol"]).alias("_symbol"),
+        vals = [J.coerce_symbol(f["symbol"], kd["symbol"], F.col("_n_symbol")).alias("_symbol"),
                 J.coerce_price(f["price"], kd["price"]).alias("_price"),
-                J.coerce_volume(f["volume"], kd["volume"]).alias("_volume")]
+                J.coerce_volume(f["volume"], kd["volume"], F.col("_n_volume")).alias("_volume")]
     vals.append(J.timestamp_of(f["timestamp"], kd["timestamp"]).alias("_ts"))
     df = df.select(*keep, "_raw", "_text", "_doc", *f.values(), *vals)
     extra = []
@@ -157,16 +162,16 @@ def _object_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
     ok = F.col("_doc").isNotNull() & F.col("_text").rlike(r"^\s*\{")
     for k in J.TICK_KEYS:
         ok = ok & F.col(f"_f_{k}").isNotNull()
-    cols = [F.col(f"_{p}_{k}") for p in ("f", "k") for k in J.TICK_KEYS]
+    cols = [F.col(f"_{p}_{k}") for p in ("f", "k") for k in J.TICK_KEYS] + [F.col("_n_symbol"), F.col("_n_volume")]
     return _barrier(df.where(ok), keep, cols)
 
 
 def coerce_tick_fields(messages: DataFrame) -> DataFrame:
     """Symbol, price and volume coerced from whatever JSON type they carry."""
     df = _object_fields(messages, MESSAGE_POSITION)
-    out = [fn(F.col(f"_f_{k}"), F.col(f"_k_{k}")).alias(k)
-           for k, fn in (("symbol", J.coerce_symbol), ("price", J.coerce_price),
-                         ("volume", J.coerce_volume))]
+    out = [J.coerce_symbol(F.col("_f_symbol"), F.col("_k_symbol"), F.col("_n_symbol")).alias("symbol"),
+           J.coerce_price(F.col("_f_price"), F.col("_k_price")).alias("price"),
+           J.coerce_volume(F.col("_f_volume"), F.col("_k_volume"), F.col("_n_volume")).alias("volume")]
     return df.select(*MESSAGE_POSITION, *out)
 
 

@@ -18,6 +18,8 @@ windows already use.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,61 +113,59 @@ def with_halo(df: DataFrame, keys: list[str], block: str, idx: str, width: int)
     return df.withColumn("_halo", F.lit(False)).unionByName(halo.select(*df.columns, "_halo"))
 
 
-def affine_block_scan(df: DataFrame, keys: list[str], block: str, order: list[str],
-                      value: str, alpha: float, out: str) -> DataFrame:
-    """Exponentially weighted average ``e = a*x + (1-a)*e_prev``, first ``e = x``.
+def exponential_average(df: DataFrame, keys: list[str], block: str, order: list[str],
+                        value: str, alpha: float, out: str) -> DataFrame:
+    """Add ``out``: ``e = a*x + (1-a)*e_prev`` over each key's rows, first ``e = x``.
 
-    The recurrence is affine, so a block maps its incoming value ``e_in`` to
-    ``A * e_in + B`` with ``A = (1-a)^n``.  Blocks are computed in parallel
-    with pandas (vectorised ``ewm``), the per-key carry is resolved over the
-    small block table, and a second pass applies it.
+    With ``d = 1-a``, row ``i`` of a block that is entered with ``e_in`` has
+    ``e = d^i * (e_in + a * sum(x_k / d^k for k <= i))``, a running sum.  Blocks
+    are cut into pieces short enough for ``d^-i`` to stay below 1e60, so values
+    may reach 1e240.  A whole piece fades what lies before it by about 1e-60, far
+    below the precision of a double, so a piece needs just the two before it.
+    Only the value that each block is entered with is resolved in order, over
+    one row a block.
     """
     a = float(alpha)
-    key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
-    bt = df.schema[block].dataType.simpleString()
-
-    def block_summary(pdf):
-        import numpy as np
-        import pandas as pd
-        pdf = pdf.sort_values(order, kind="mergesort")
-        x = pdf[value].to_numpy(dtype="float64")
-        n = len(x)
-        first = x[0]
-        zero_start = pd.Series(np.concatenate([[0.0], x])).ewm(alpha=a, adjust=False).mean().to_numpy()
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row[block] = pdf[block].iloc[0]
-        row["_A"] = (1.0 - a) ** n
-        row["_B"] = zero_start[-1]
-        row["_first"] = first
-        return pd.DataFrame([row])
-
-    summ_schema = f"{key_schema}, `{block}` {bt}, _A double, _B double, _first double"
-    summaries = df.groupBy(*keys, block).applyInPandas(block_summary, summ_schema)
-
-    def carry_in(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values(block, kind="mergesort")
-        e = pdf["_first"].iloc[0]
-        carries = []
-        for A, B in zip(pdf["_A"].to_numpy(), pdf["_B"].to_numpy()):
-            carries.append(e)
-            e = A * e + B
-        out_df = pdf[keys + [block]].copy()
-        out_df["_carry"] = carries
-        return out_df
-
-    carries = summaries.groupBy(*keys).applyInPandas(
-        carry_in, f"{key_schema}, `{block}` {bt}, _carry double")
-    joined = df.join(carries, keys + [block], "left")
-    out_schema = T.StructType(joined.schema.fields + [T.StructField(out, T.DoubleType())])
-
-    def apply_block(pdf):
-        import numpy as np
-        import pandas as pd
-        pdf = pdf.sort_values(order, kind="mergesort")
-        x = pdf[value].to_numpy(dtype="float64")
-        e = pd.Series(np.concatenate([[pdf["_carry"].iloc[0]], x])).ewm(alpha=a, adjust=False).mean()
-        pdf[out] = e.to_numpy()[1:]
-        return pdf
-
-    return joined.groupBy(*keys, block).applyInPandas(apply_block, out_schema).drop("_carry")
+    if not 0.0 < a <= 1.0:
+        raise ValueError("alpha must be above 0 and at most 1")
+    if a == 1.0:
+        return df.withColumn(out, F.col(value))
+    d = 1.0 - a
+    length = max(1, min(1 << 16, int(60 / -math.log10(d))))
+    at = F.row_number().over(Window.partitionBy(*keys, block).orderBy(*order)) - 1
+    v = df.withColumn("_ea_at", at).withColumn("_ea_piece", F.floor(F.col("_ea_at") / length))
+    i = F.col("_ea_at") % length + 1
+    w = (Window.partitionBy(*keys, block, "_ea_piece").orderBy("_ea_at")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    v = (v.withColumn("_ea_decay", F.pow(F.lit(d), i))
+         .withColumn("_ea_sum", F.sum(a * F.col(value) / F.col("_ea_decay")).over(w)))
+    pieces = v.groupBy(*keys, block, "_ea_piece").agg(
+        F.min("_ea_decay").alias("_ea_A"),
+        F.max_by(F.col("_ea_decay") * F.col("_ea_sum"), "_ea_at").alias("_ea_B"),
+        F.min_by(value, "_ea_at").alias("_ea_first"))
+
+    # a piece is entered with _ea_C * (what its block is entered with) + _ea_D
+    before = Window.partitionBy(*keys, block).orderBy("_ea_piece")
+    a1, b1, b2 = F.lag("_ea_A").over(before), F.lag("_ea_B").over(before), F.lag("_ea_B", 2).over(before)
+    pieces = (pieces.withColumn("_ea_C", F.when(F.col("_ea_piece") == 0, 1.0).when(F.col("_ea_piece") == 1, a1)
+                                .otherwise(0.0))
+              .withColumn("_ea_D", F.coalesce(b1 + a1 * F.coalesce(b2, F.lit(0.0)), F.lit(0.0))))
+    blocks = pieces.groupBy(*keys, block).agg(
+        F.max_by(F.col("_ea_A") * F.col("_ea_C"), "_ea_piece").alias("_ea_bA"),
+        F.max_by(F.col("_ea_A") * F.col("_ea_D") + F.col("_ea_B"), "_ea_piece").alias("_ea_bB"),
+        F.min_by("_ea_first", "_ea_piece").alias("_ea_first"))
+
+    def enter(pdf):
+        pdf = pdf.sort_values(block)
+        e, entered = pdf["_ea_first"].iloc[0], []
+        for decay, add in zip(pdf["_ea_bA"].to_numpy(), pdf["_ea_bB"].to_numpy()):
+            entered.append(e)
+            e = decay * e + add
+        return pdf[[*keys, block]].assign(_ea_in=entered)
+
+    schema = T.StructType([blocks.schema[c] for c in (*keys, block)] + [T.StructField("_ea_in", T.DoubleType())])
+    entered = (pieces.join(blocks.groupBy(*keys).applyInPandas(enter, schema), [*keys, block])
+               .select(*keys, block, "_ea_piece", (F.col("_ea_C") * F.col("_ea_in") + F.col("_ea_D")).alias("_ea_in")))
+    return (v.join(entered, [*keys, block, "_ea_piece"])
+            .withColumn(out, F.col("_ea_decay") * (F.col("_ea_in") + F.col("_ea_sum")))
+            .drop("_ea_at", "_ea_piece", "_ea_decay", "_ea_sum", "_ea_in"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions import trend_rules as R
-from tickforge.functions.timestamps import MICROS_PER_MINUTE, floor_micros
+from tickforge.functions.timestamps import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_micros
 from tickforge.operators import scan
 from tickforge.operators.windows import finite_prices
 
@@ -70,8 +70,9 @@ def rolling_volatility(archive: DataFrame, n: int = 20, clock: str = "event_ts",
 def ewma_price(archive: DataFrame, alpha: float = 0.1, clock: str = "event_ts",
                id_col: str = "tick_id") -> DataFrame:
     """Exponentially weighted moving average of price, tick by tick per symbol."""
-    t = _minute_block(finite_prices(archive).select(id_col, "symbol", "price", clock), clock)
-    out = scan.affine_block_scan(t, ["symbol"], "_block", [clock, id_col], "price", alpha, "ewma")
+    t = finite_prices(archive).select(id_col, "symbol", "price", clock)
+    t = t.withColumn("_block", floor_micros(F.col(clock), MICROS_PER_HOUR))
+    out = scan.exponential_average(t, ["symbol"], "_block", [clock, id_col], "price", alpha, "ewma")
     return out.select(id_col, "symbol", "price", "ewma")
 
 
