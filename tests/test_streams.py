@@ -28,6 +28,8 @@ def topic(spark, tmp_path_factory):
             at = START + dt.timedelta(hours=3 * part, seconds=7 * i)
             tick = {"symbol": rnd.choice(["AAA", "BBB"]), "price": rnd.choice([100, 101, 104.5]), "volume": 1,
                     "timestamp": (at - dt.timedelta(seconds=rnd.randint(0, 600))).isoformat() + "Z"}
+            if i == 11:
+                tick |= {"symbol": "ODD", "price": "NaN"}
             value = b"{broken" if i % 20 == 7 else json.dumps(tick).encode()
             rows[-1].append((i, part, M.DEFAULT_TOPIC, None, value, at))
     rows[2] += rows[0][:5]  # redelivered much later
@@ -36,8 +38,13 @@ def topic(spark, tmp_path_factory):
     return base
 
 
+def _plain(row):
+    """The row's values, with NaN as a text so that it equals itself."""
+    return tuple("NaN" if v != v else v for v in row)
+
+
 def _rows(df, columns=TREND_COLUMNS):
-    return sorted(map(tuple, df.select(*columns).collect()), key=repr)
+    return sorted(map(_plain, df.select(*columns).collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +72,7 @@ def test_sliding_windows_equal_the_batch_result(spark, topic):
     five = ticks.groupBy("symbol", F.window("arrival_ts", "5 minutes", "1 minute").alias("w")).agg(
         F.avg("price").alias("a")).select("symbol", F.round("a", 9), F.unix_millis("w.end"))
     got = streams.sliding_window_trends(spark, topic).select("symbol", F.round("averagePrice", 9), "windowEndTimestamp")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, five.collect()))
+    assert sorted(map(_plain, got.collect()), key=repr) == sorted(map(_plain, five.collect()), key=repr)
 
 
 def test_a_batch_that_fails_after_writing_leaves_each_trend_once(spark, topic, expected):
@@ -102,12 +109,12 @@ def test_latest_prices_survive_restarts(spark, topic):
     for t in sorted(ticks, key=lambda t: (t.timestamp, t.arrival_ts, t.msg_partition, t.msg_offset)):
         want[t.symbol] = (t.symbol, t.price, t.timestamp, want.get(t.symbol, (0,) * 4)[3] + 1)
     got = _rows(streams.latest_price_per_symbol(spark, topic), ["symbol", "price", "timestamp", "ticks"])
-    assert got == sorted(want.values(), key=repr)
+    assert got == sorted(map(_plain, want.values()), key=repr)
 
 
 def test_running_statistics_survive_restarts(spark, topic):
     ticks = ingest.valid_ticks(spark.read.parquet(f"{topic}/tick_messages.parquet")).collect()
-    got = streams.cumulative_symbol_stats(spark, topic).collect()
+    got = streams.cumulative_symbol_stats(spark, topic).where("symbol != 'ODD'").collect()
     ends = set()
     for r in got:
         seen = [t.price for t in ticks

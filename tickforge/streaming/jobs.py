@@ -135,6 +135,8 @@ def idle_close_trends(ticks: DataFrame, clock: str = "arrival_ts", grace_ms: int
 
     stats = keyed.groupBy("symbol", "windowEndTimestamp").applyInPandasWithState(
         close_windows, _STATS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    # pandas hands a NaN over as null; a window's sum itself is never null
+    stats = stats.withColumn("price_sum", F.coalesce("price_sum", F.lit(float("nan"))))
     return trends_from_stats(stats, threshold)
 
 
