@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.functions.timestamps import utc_day
 from tickforge.operators import anomalies, approx, ingest, lag, listings, messages, quality, series, windows
 from tickforge.plans import trend_table
 from tickforge.session import new_work_dir
@@ -300,7 +299,3 @@ def returns_to_tick_messages(spark: SparkSession, base: str,
              .withColumn("volume", (100 + F.pmod(F.xxhash64("symbol", "seq"), F.lit(1000))).cast("int")))
     return ticks.select("seq", F.encode("symbol", "UTF-8").alias("key"),
                         F.encode(messages.tick_payload(), "UTF-8").alias("value"), "price")
-
-
-def day_of(col: str):
-    return utc_day(F.col(col))
