@@ -90,3 +90,19 @@ def test_toxicity_of_made_up_words():
     assert sum(toxicity.distance(" ".join(rude()), tools) >= model.threshold for _ in range(50)) >= 45
     assert sum(toxicity.distance(" ".join(plain()), tools) >= model.threshold for _ in range(50)) <= 3
     assert toxicity.distance("", tools) == 0
+
+
+def test_toxicity_by_how_words_begin():
+    # made-up syllables; toxic words share a start that ordinary words have in the middle, and endings vary
+    import random
+    rng = random.Random(5)
+    syllables = ["ré", "eux", "ou", "tion", "è", "ment", "que", "ai", "elle", "pa", "vi", "tre"]
+    word = lambda: "".join(rng.choices(syllables, k=3))
+    plain = lambda: ["ou" + word() if (w := word()).startswith("réeux") else w for _ in range(150)]
+    rude = lambda: plain() + ["réeux" + word() for _ in range(12)]
+    rows = [(" ".join(plain()), 0) for _ in range(300)] + [(" ".join(rude()), 1) for _ in range(60)]
+    rng.shuffle(rows)
+    model = toxicity.fit_toxicity(rows)
+    tools = model.compressors()
+    assert sum(toxicity.distance(" ".join(rude()), tools) >= model.threshold for _ in range(50)) >= 45
+    assert sum(toxicity.distance(" ".join(plain()), tools) >= model.threshold for _ in range(50)) <= 3
