@@ -19,6 +19,23 @@ def test_main_text(spark):
     assert found == [(1, article), (1, article), (2, ""), (3, ""), (4, "a < b")]
 
 
+@pytest.mark.parametrize("wrap", ['div class="content-sidebar-wrap"', 'div class="page has-sidebar"',
+                                  'div id="no-comments"', 'form id="page"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_in_a_marked_wrapper(wrap, inner):
+    text = "A first sentence, then a second one, and a third, all of them of some length."
+    page = (f'<body><h1>Site</h1><{wrap}><{inner}><p>{text}</p><p>{text}</p></{inner}>'
+            f'<div class="sidebar"><p>Other, text</p></div><nav><p>Menu</p></nav></{wrap.split()[0]}>'
+            f'<div class="comments-area"><div class="comment"><p>Me too, and more</p></div></div></body>')
+    assert main_text.main_text(page) == f"{text}\n\n{text}"
+
+
+def test_main_text_without_long_comments():
+    text = "A short article, with one paragraph."
+    comment = '<div class="comment"><p>' + "A long comment, with many words, " * 9 + "</p></div>"
+    assert main_text.main_text(f'<div><p>{text}</p></div><div id="comments">{comment * 5}</div>') == text
+
+
 def test_archives_keep_a_payload_once(spark):
     same = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     rows = [(1, "u", same), (2, None, same), (5, "a\r\nb", same), (3, "v", None), (4, "w", "")]

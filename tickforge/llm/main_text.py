@@ -6,6 +6,9 @@ its text that is links.  The best container is the article.  Siblings of it that
 read like text too are kept with it, and everything inside is returned except parts
 that are marked as something else: menus, adverts, forms, notices, reader comments.
 
+Names such as ``has-sidebar`` mark whole pages too.  So where a marked part holds more
+text than everything outside marked parts, it is the article's, and its names count no more.
+
 Pages are independent, so they are read in one narrow pass.
 """
 
@@ -24,9 +27,10 @@ from tickforge.sources.tables import read_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold the article's text.
-SKIPPED_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea iframe "
-                         "svg object dialog menu".split())
+#: Elements whose text is not shown as such.
+SKIPPED_TAGS = frozenset("head script style noscript template button select textarea iframe svg object".split())
+#: Elements for other parts of a page; a form may also go around all of it.
+OTHER_TAGS = frozenset("nav footer aside form dialog menu".split())
 #: Words in a class or id, or roles, that mark other parts of a page.
 SKIPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                           "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
@@ -43,10 +47,10 @@ SIBLING_SHARE = 0.2
 class Element:
     """An open or closed element: its place in the tree, and what its text adds up to."""
 
-    __slots__ = ("tag", "parent", "skipped", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "skipped", "marks", "points", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.skipped, self.marks = tag, parent, skipped, marks
         self.points = 0.0
         self.chars = self.link_chars = 0
 
@@ -54,13 +58,30 @@ class Element:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
+class Block:
+    """A text block, the element that holds it, and how many of its characters are links."""
+
+    __slots__ = ("holder", "text", "linked", "points")
+
+    def __init__(self, holder: Element, text: str, linked: int):
+        self.holder, self.text, self.linked = holder, text, min(linked, len(text))
+        self.points = 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _marks(tag: str, attrs: list) -> frozenset[str]:
+    """Names of an element that mark another part of the page: its tag, role, id or classes."""
+    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+    found = {n for n in names if not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", n))}
+    return frozenset(found | {f"<{tag}>"} if tag in OTHER_TAGS else found)
+
+
 class PageReader(HTMLParser):
     """Collects text blocks with the element that holds each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = self.root = Element("", None, False)
-        self.blocks: list[tuple[Element, str]] = []
+        self.blocks: list[Block] = []
         self.text: list[str] = []
         self.holder = self.root
         self.links = self.linked = 0
@@ -68,15 +89,7 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.holder, text))
-            node, level = self.holder, 0
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            while node is not None:
-                node.chars += len(text)
-                node.link_chars += min(self.linked, len(text))
-                if level < LEVELS:
-                    node.points += points / (1, 1, 2, 4)[level]
-                node, level = node.parent, level + 1
+            self.blocks.append(Block(self.holder, text, self.linked))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -90,11 +103,10 @@ class PageReader(HTMLParser):
             return
         if tag in CLOSES or self.at.tag == "p":
             self.close(CLOSES.get(tag, {"p"}))
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        page_header = tag == "header" and not self.inside(ARTICLE_TAGS)
-        skipped = self.at.skipped or page_header or tag in SKIPPED_TAGS or (
-            tag not in ("body", "html", *ARTICLE_TAGS) and not marks.isdisjoint(SKIPPED_WORDS))
-        self.at = self.holder = Element(tag, self.at, skipped)
+        marks = frozenset() if tag in ("body", "html", *ARTICLE_TAGS) else _marks(tag, attrs)
+        if tag == "header" and not self.inside(ARTICLE_TAGS):
+            marks |= {"<header>"}
+        self.at = self.holder = Element(tag, self.at, self.at.skipped or tag in SKIPPED_TAGS, marks)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML but void elements
@@ -130,12 +142,51 @@ class PageReader(HTMLParser):
             self.at = self.holder = self.at.parent
 
 
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """Blocks outside the parts that are marked as something else.
+
+    Text belongs to the innermost marked element, article or main around it.  If one
+    of these lies in a marked part and has more points than all text outside marked
+    parts, the names on the way up to it do not mark other parts on this page.  A name
+    that is nothing but a listed word, or the tag of a menu or footer, is taken at its
+    word, unless an article lies inside.
+    """
+    outside, parts = 0.0, {}
+    for b in blocks:
+        points = b.points * (1 - b.linked / len(b.text))
+        if any(n.marks for n in _upwards(b.holder)):
+            part = next(n for n in _upwards(b.holder) if n.marks or n.tag in ARTICLE_TAGS)
+            parts[part] = parts.get(part, 0.0) + points
+        else:
+            outside += points
+    sure = SKIPPED_WORDS | {f"<{t}>" for t in (*OTHER_TAGS, "header") if t != "form"}
+    parts = {n: x for n, x in parts.items() if x > outside and sure.isdisjoint(n.marks)}
+    if parts:
+        way = set(_upwards(max(parts, key=parts.get)))
+        void = frozenset().union(*(n.marks for n in way)) - sure
+    else:
+        way, void = set(), frozenset()
+    return [b for b in blocks if all(n in way or n.marks <= void for n in _upwards(b.holder))]
+
+
+def rate(blocks: list[Block]) -> None:
+    """Give the points and lengths of text blocks to the elements around them."""
+    for b in blocks:
+        for level, node in enumerate(_upwards(b.holder)):
+            node.chars += len(b.text)
+            node.link_chars += b.linked
+            if level < LEVELS:
+                node.points += b.points / (1, 1, 2, 4)[level]
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     page = PageReader()
     page.feed(html)
     page.close()
-    nodes = {id(n): n for holder, _ in page.blocks for n in _upwards(holder)}
+    blocks = article_blocks(page.blocks)
+    rate(blocks)
+    nodes = {id(n): n for b in blocks for n in _upwards(b.holder)}
     if not nodes:
         return ""
     articles = [n for n in nodes.values() if n.tag in ARTICLE_TAGS]
@@ -143,7 +194,7 @@ def main_text(html: str) -> str:
     least = SIBLING_SHARE * best.score()
     kept = {k for k, n in nodes.items()
             if n is best or best.parent is not None and n.parent is best.parent and n.score() >= max(least, 1)}
-    return "\n\n".join(text for holder, text in page.blocks if any(id(n) in kept for n in _upwards(holder)))
+    return "\n\n".join(b.text for b in blocks if any(id(n) in kept for n in _upwards(b.holder)))
 
 
 def _upwards(node: Element | None):
