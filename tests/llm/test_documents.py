@@ -102,6 +102,15 @@ def test_line_rules(spark):
     assert line_quality.clean_lines(frame(spark, texts)).columns == ["doc_id", "text", "n_words", "line_quality"]
 
 
+@pytest.mark.parametrize("mark", "|<>»›•·")
+def test_menu_lines_with_any_separator(spark, mark):
+    good = prose(21, 40) + "."
+    menu = f" {mark} ".join(["Home", "Shop", "Shoes", "Sale"])
+    texts = [f"{good}\n{menu}", "\n".join(menu.replace("Shop", f"Shop{i}") for i in range(9))]
+    rows = [r.line_quality for r in line_quality.clean_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert [(r.kept, r.text) for r in rows] == [(True, good), (False, "")]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -62,11 +62,12 @@ def _removed(line: Column, pattern: str) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, pattern, ""))
 
 
-def line_fails(line: Column, rules: LineRules, symbols: Column) -> Column:
+def line_fails(line: Column, rules: LineRules, symbols: Column, dividers: Column) -> Column:
     """Whether a line is removed.
 
-    ``symbols`` is the number of symbol characters in the whole text; where it
-    is zero the symbol counts of its lines are not taken.
+    ``symbols`` and ``dividers`` are the numbers of symbol characters and of menu
+    separators in the whole text; where one is too small for any line to fail by it,
+    the counts of the lines are not taken.
     """
     n_words = F.size(F.split(F.trim(line), SPACE))
     shouts = (F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("")))) / 2
@@ -76,7 +77,7 @@ def line_fails(line: Column, rules: LineRules, symbols: Column) -> Column:
         | ((symbols > 0) & (_removed(line, SYMBOLS) > rules.max_symbol_share * n_words)
            & (_removed(line, r"[|<>]+") < rules.min_separators))
     )
-    navigation = ((symbols > 0) & (separators >= rules.min_separators)
+    navigation = ((dividers >= rules.min_separators) & (separators >= rules.min_separators)
                   & (separators > rules.max_separator_share * n_words))
     boilerplate = (F.length(line) <= rules.notice_chars) & line.rlike(BOILERPLATE)
     return punctuation | navigation | boilerplate
@@ -128,7 +129,7 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
     return (
         docs
         .withColumns({"_lq_words": _words_of(body), "_lq_lines": F.split(body, "\n"),
-                      "_lq_symbols": _removed(body, SYMBOLS)})
+                      "_lq_symbols": _removed(body, SYMBOLS), "_lq_dividers": _removed(body, SEPARATORS)})
         .withColumn("_lq_grams", F.transform("_lq_words", lambda w: F.xxhash64(w)))
         .withColumn("_lq_grams", _joined("_lq_grams", 1))
         .withColumn("_lq_grams", _joined("_lq_grams", 2))
@@ -136,7 +137,7 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
                       "_lq_chars": F.aggregate("_lq_words", F.lit(0), lambda a, w: a + F.length(w))})
         .withColumns({"_lq_repeat": repeated_words(F.col("_lq_words"), F.col("_lq_grams")),
                       "_lq_text": F.array_join(F.filter(
-                          "_lq_lines", lambda x: ~line_fails(x, rules, F.col("_lq_symbols"))), "\n")})
+                          "_lq_lines", lambda x: ~line_fails(x, rules, F.col("_lq_symbols"), F.col("_lq_dividers"))), "\n")})
         .drop("line_quality")
         # a generator of one row keeps later filters from being pushed below, which would repeat the work above
         .select("*", F.explode(F.array(F.struct(
@@ -148,8 +149,8 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
             failed.alias("base_failed"),
             (~failed & (lost <= rules.max_lost_share * F.col("_lq_chars"))).alias("kept"),
             F.col("_lq_text").alias("text")))).alias("line_quality"))
-        .drop("_lq_words", "_lq_lines", "_lq_symbols", "_lq_grams", "_lq_worded", "_lq_chars", "_lq_repeat",
-              "_lq_text")
+        .drop("_lq_words", "_lq_lines", "_lq_symbols", "_lq_dividers", "_lq_grams", "_lq_worded", "_lq_chars",
+              "_lq_repeat", "_lq_text")
     )
 
 
