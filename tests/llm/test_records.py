@@ -48,6 +48,18 @@ def test_archives_keep_a_payload_once(spark):
                     3: ("revisit", 4, 0), 4: ("response", None, 0)}
 
 
+def test_archives_with_shared_and_missing_ids(spark):
+    rows = [(1, "u", "<p>one</p>"), (1, "u", "<p>another</p>"), (1, "v", "<p>one</p>"), (None, "w", "<p>third</p>"),
+            (None, None, "<p>one</p>"), (0, "x", "<p>one</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    path = new_work_dir(spark, "test-warc")
+    web_archive.write_archives(pages, path)
+    read = [(r.page_id, r.url, r.payload_bytes, r.record_type, r.refers_to)
+            for r in web_archive.read_archives(spark, path).collect()]
+    assert sorted(read, key=str) == sorted(
+        ((i, u, len(h), "revisit" if i == 0 else "response", 1 if i == 0 else None) for i, u, h in rows), key=str)
+
+
 def test_chats_read_back(spark):
     # texts that hold the template's own marks
     marks = "\\### user: </turn>\n\\\\e \\s ###"

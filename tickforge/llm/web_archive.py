@@ -54,15 +54,17 @@ def archive_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     A null html is an empty payload, a null url leaves out the target header.
     Payloads below ``min_bytes`` are always responses.  Rows that share the largest
-    page id of a payload are all responses.  Further columns are ignored.
+    page id of a payload are all responses.  Rows with one page id and different
+    payloads or urls are records of their own.  A row without a page id is a response
+    without a record id.  Further columns are ignored.
     """
     body = F.coalesce("html", F.lit(""))
-    own = pages.select("page_id", "url", body.alias("html"))
-    headers = own.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"),
-                         base32_sha1(F.col("html")).alias("digest"), F.octet_length("html").alias("size"))
+    own = pages.select("page_id", F.regexp_replace("url", r"[\r\n]", "").alias("url"), body.alias("html"),
+                       base32_sha1(body).alias("digest"))
+    headers = own.select("page_id", "url", "digest", F.octet_length("html").alias("size"))
     firsts = headers.groupBy("digest").agg(F.max("page_id").alias("original"))
     resolved = headers.join(firsts, "digest").withColumn(
-        "revisit", (F.col("page_id") != F.col("original")) & (F.col("size") >= min_bytes))
+        "revisit", F.coalesce(F.col("page_id") != F.col("original"), F.lit(False)) & (F.col("size") >= min_bytes))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("size").cast("string"), F.lit(RECORD_END))
     kind = F.when(F.col("revisit"), "revisit").otherwise("response")
@@ -78,10 +80,11 @@ def archive_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
             "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", block.cast("string"))), F.lit(CRLF), http)
-    ready = resolved.select("page_id", "revisit", head.alias("head"))
+    ready = resolved.select("page_id", "url", "digest", "revisit", head.alias("head"))
     revisits = ready.where("revisit").select(F.col("head").alias("value"))
-    heads = ready.where("not revisit").select("page_id", "head").dropDuplicates(["page_id", "head"])
-    responses = own.join(heads, "page_id").select(F.concat("head", "html").alias("value"))
+    heads = ready.where("not revisit").drop("revisit").dropDuplicates(["page_id", "url", "digest"])
+    same = F.expr("o.digest = h.digest and o.page_id <=> h.page_id and o.url <=> h.url")
+    responses = own.alias("o").join(heads.alias("h"), same).select(F.concat("head", "html").alias("value"))
     return responses.unionByName(revisits)
 
 
@@ -101,12 +104,12 @@ def parse_archive(data: bytes) -> Iterator[tuple]:
         block = data[end:at]
         http, _, payload = block.partition(b"\r\n\r\n")
         revisit = fields["WARC-Type"] == "revisit"
-        page = lambda name: int(fields[name].strip("<>").removeprefix(URN))
+        page = lambda name: int(fields[name].strip("<>").removeprefix(URN)) if name in fields else None
         size = int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload)
         digest = (fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
                   else base64.b32encode(hashlib.sha1(payload).digest()).decode())
         yield (page("WARC-Record-ID"), fields.get("WARC-Target-URI"), size, digest, fields["WARC-Type"],
-               page("WARC-Refers-To") if revisit else None)
+               page("WARC-Refers-To"))
         at += len(RECORD_END)
 
 
@@ -117,7 +120,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for data in batch["content"]:
                 out = pd.DataFrame(parse_archive(data), columns=names)
-                yield out.astype({"refers_to": "Int64"})
+                yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(rows, READ_SCHEMA)
 
