@@ -16,7 +16,7 @@ from tickforge.llm.line_quality import clean_lines
 from tickforge.llm.near_duplicates import near_duplicates
 from tickforge.llm.repeated_text import remove_repeated
 from tickforge.llm.sentence_pieces import encode_texts, read_model
-from tickforge.session import new_work_dir
+from tickforge.session import checkpoint_root, new_work_dir
 from tickforge.sources.tables import read_table
 
 
@@ -33,9 +33,17 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the least id of each class."""
-    copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class: one with the least id, or any if none has an id."""
+    checkpoint_root(spark)
+    # ids may be missing or shared, so rows get a key of their own, stored to stay the same in every use
+    keyed = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = classes.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(order).alias("first")).select("first._row")
+    copies = keyed.select("_row").join(kept, "_row", "left_anti")
+    return keyed.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

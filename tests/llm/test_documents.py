@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tickforge.llm import decontamination, line_quality, near_duplicates, repeated_text
 from tickforge.llm.components import components
 
@@ -45,6 +46,14 @@ def test_near_duplicates_match_all_pairs(spark, block):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_one_document_of_each_class_stays(spark):
+    a, b, c = prose(31), prose(32), prose(33)
+    rows = [(None, a), (None, a), (3, b), (3, b), (5, b), (5, c), (7, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(None, a), (3, b), (5, c), (7, None), (None, "")], key=str)
+
+
 def test_components_over_several_tasks(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     found = components(spark.createDataFrame(edges, "a long, b long"), task_edges=10).collect()
