@@ -48,9 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Remove long passages that occur more than once; a document may end up with an empty text."""
-    done = remove_repeated(docs, keep=tuple(c for c in docs.columns if c != "text"))
-    # a character that lies half inside a passage is dropped
-    return _with_text(done, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")), docs)
+    done = remove_repeated(docs, keep=tuple(c for c in docs.columns if c != "text"), whole_characters=True)
+    return _with_text(done, F.col("kept").cast("string"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

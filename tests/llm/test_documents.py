@@ -86,6 +86,15 @@ def test_repeated_passages_match_all_windows(spark, most):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == wanted
 
 
+def test_cut_passages_leave_whole_characters(spark):
+    # made-up texts: the passage starts and ends inside characters that share a byte, and a source has U+FFFD
+    passage = prose(34, 90)
+    texts = [f"one é{passage}é 1", f"two ĩ{passage}è 2", "a � b"]
+    docs = frame(spark, texts)
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [left[i] for i in sorted(left)] == ["one  1", "two  2", "a � b"]
+
+
 def test_decontamination_finds_windows_in_blocks(spark):
     item, short = prose(9, 20), "three short words"
     texts = [None, "", prose(10) + " " + item.upper() + ". " + prose(11, 5), "x " + short, prose(12)]

@@ -244,14 +244,27 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
+def _whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans widened to the edges of UTF-8 characters."""
+    wide = []
+    for start, end in spans:
+        while 0 < start < len(data) and data[start] & 0xC0 == 0x80:
+            start -= 1
+        while end < len(data) and data[end] & 0xC0 == 0x80:
+            end += 1
+        wide.append({"start": start, "end": end})
+    return _merged(wide)
+
+
 def remove_repeated(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
-                    block_stretches: int = BLOCK_STRETCHES) -> DataFrame:
+                    block_stretches: int = BLOCK_STRETCHES, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a 400-byte string that also starts elsewhere in the corpus.
 
     Adds to the columns ``keep``: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept`` (the remaining bytes).  All copies of a passage go, whether in one text or
     in several, and rows that repeat a text count as copies.  Null and empty texts stay empty,
-    an empty table gives no rows, and kept columns of the new names are replaced.
+    an empty table gives no rows, and kept columns of the new names are replaced.  With
+    ``whole_characters``, a character that lies half inside a passage goes with it.
     """
     checkpoint_root(docs.sparkSession)
     made = ("n_bytes", "n_removed", "n_spans", "kept")
@@ -270,6 +283,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
                 for data, spans in zip(part.column(len(names)).to_pylist(), part.column(len(names) + 1).to_pylist(),
                                        strict=True):
                     gone = _merged(spans)
+                    if whole_characters:
+                        gone = _whole_characters(data, gone)
                     edges = [0, *(x for s in gone for x in s), len(data)]
                     left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                     rows.append((len(data), len(data) - len(left), len(gone), left))
