@@ -53,6 +53,21 @@ def encode_trends(trends: DataFrame) -> DataFrame:
                          "symbol", "windowEndTimestamp")
 
 
+def trend_messages(trends: DataFrame, topic: str) -> DataFrame:
+    """Messages for a broker beside the trends they carry; a trend that cannot be encoded is an error.
+
+    Every message is read back.  A trend with a null, or one that comes back changed, raises.
+    """
+    value = F.encode(trend_payload(), "UTF-8")
+    back = F.from_json(value.cast("string"), TREND)
+    same = F.lit(True)
+    for c in TREND_COLUMNS:
+        same = same & F.col(c).isNotNull() & back[c].eqNullSafe(F.col(c))
+    fault = F.raise_error(F.concat(F.lit("trend cannot be encoded: "), F.coalesce(trend_payload(), F.lit("null"))))
+    return trends.select(F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
+                         F.when(same, value).otherwise(fault.cast("binary")).alias("value"), *TREND_COLUMNS)
+
+
 def decode_trend_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Typed trend rows from trend messages; malformed ones get a reason.
 

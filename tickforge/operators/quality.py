@@ -121,7 +121,8 @@ def dedupe_trend_history(trends: DataFrame) -> DataFrame:
 
 
 def _normal_form(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v.strip()).upper())
+    forms = {v: unicodedata.normalize("NFKC", v.strip()).upper() for v in s.dropna().unique()}
+    return s.map(forms).astype(object).where(s.notna(), None)
 
 
 def _nfkc_upper_trim():
@@ -131,7 +132,7 @@ def _nfkc_upper_trim():
 def normalized_symbol(col):
     """Outer white space trimmed, NFKC-normalised, upper-cased symbol.
 
-    Python runs only over distinct symbols: callers aggregate first.
+    Python works out each distinct symbol of a batch once.
     """
     return _nfkc_upper_trim()(col)
 
@@ -147,6 +148,20 @@ def symbol_case_variants(archive: DataFrame) -> DataFrame:
     return g.where(F.col("variants") >= 2)
 
 
+def clean_archive(archive: DataFrame) -> DataFrame:
+    """One row per tick: symbols in normal form, re-ingested copies reduced to the least ``tick_id``.
+
+    Copies agree in normal symbol, price, volume and time; grouping takes NaN as equal to NaN
+    and -0.0 as equal to 0.0.  ``copies`` counts the rows that a tick had.  Every aggregate
+    keeps plain numbers, so copies collapse by hash before the shuffle, without sorting.
+    """
+    keyed = archive.withColumn("symbol", normalized_symbol(F.col("symbol")))
+    g = keyed.groupBy("symbol", F.col("price").alias("_same_price"), "volume", "event_ts").agg(
+        F.min("tick_id").alias("tick_id"), F.min_by("price", "tick_id").alias("price"),
+        F.min_by("received_ts", "tick_id").alias("received_ts"), F.count("*").alias("copies"))
+    return g.select("tick_id", "symbol", "price", "volume", "event_ts", "received_ts", "copies")
+
+
 def unknown_symbol_ticks(messages: DataFrame, listings: DataFrame) -> DataFrame:
     """Accepted ticks whose symbol is not listed, counted per symbol.
 

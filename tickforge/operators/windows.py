@@ -12,11 +12,11 @@ windows by the grouping key itself, so no one task receives all of its ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions import trend_rules as R
-from tickforge.functions.timestamps import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
+from tickforge.functions.timestamps import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, minute_end_millis, utc_day
 
 ONE_MINUTE = "1 minute"
 
@@ -53,6 +53,27 @@ def market_trends(ticks: DataFrame, clock: str = "event_ts", duration: str = ONE
     return trends_from_stats(window_stats(ticks, clock, duration, volume=None), threshold)
 
 
+def trend_revisions(ticks: DataFrame, clock: str = "timestamp", arrival: str = "arrival_ts",
+                    threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
+    """Every version of each one-minute trend, as late ticks corrected it.
+
+    A tick is known from the end of its window or of the minute it arrived in, whichever is
+    later.  One row per symbol, window and instant from which further ticks are known: the
+    trend over all ticks known by then, numbered by ``revision``.  The ticks are first
+    aggregated by that instant, so a window sorts one row a minute and not its ticks.
+    """
+    end, seen = minute_end_millis(F.col(clock)), minute_end_millis(F.col(arrival))
+    parts = ticks.groupBy("symbol", end.alias("windowEndTimestamp"), F.greatest(end, seen).alias("known_from")).agg(
+        *R.window_aggregates("price", None))
+    order = Window.partitionBy("symbol", "windowEndTimestamp").orderBy("known_from")
+    merged = {"ticks": F.sum, "price_sum": F.sum, "low": F.min, "high": F.max}
+    known = parts.select("symbol", "windowEndTimestamp", "known_from", F.row_number().over(order).alias("revision"),
+                         *(merge(c).over(order).alias(c) for c, merge in merged.items()))
+    return known.select("symbol", "windowEndTimestamp", "revision", "known_from", "ticks",
+                        R.average(F.col("price_sum"), F.col("ticks")).alias("averagePrice"),
+                        R.anomaly_flag(F.col("low"), F.col("high"), threshold).alias("isVolatilityAnomaly"))
+
+
 def window_average_price(ticks: DataFrame, clock: str = "event_ts",
                          duration: str = ONE_MINUTE) -> DataFrame:
     """Plain unweighted mean price per symbol and window."""
@@ -169,7 +190,7 @@ def finite_prices(ticks: DataFrame, price: str = "price") -> DataFrame:
 __all__ = ["window_stats", "market_trends", "trends_from_stats", "window_average_price",
            "window_volatility", "assign_tumbling_windows", "hourly_trends",
            "anomaly_rate_by_symbol", "minute_ohlcv_bars", "window_vwap", "finite_prices",
-           "MICROS_PER_MINUTE", "utc_day"]
+           "MICROS_PER_MINUTE", "trend_revisions", "utc_day"]
 
 
 #: DuckDB SQL for ``market_trends`` over ``tick_archive`` on event time (used as a test oracle).

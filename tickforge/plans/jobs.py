@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.operators import anomalies, approx, ingest, lag, listings, messages, quality, series, windows
+from tickforge.operators import anomalies, approx, ingest, lag, listings, messages, quality, series, topic_layout, windows
 from tickforge.plans import trend_table
+from tickforge.functions.timestamps import utc_day
 from tickforge.session import new_work_dir
 from tickforge.sources.tables import read_table
 
@@ -137,6 +138,11 @@ def approx_arrival_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return lag.approx_arrival_lag_quantiles(_messages(spark, base))
 
 
+def trend_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of the trends on the payload clock, by the time it was known."""
+    return windows.trend_revisions(ingest.valid_ticks(_messages(spark, base)))
+
+
 def late_tick_report(spark: SparkSession, base: str) -> DataFrame:
     return lag.late_tick_report(_messages(spark, base))
 
@@ -163,6 +169,18 @@ def symbol_case_variants(spark: SparkSession, base: str) -> DataFrame:
     return quality.symbol_case_variants(_archive(spark, base))
 
 
+def clean_tick_archive(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Rewrite the archive without re-ingested copies and with one spelling per symbol, partitioned by day.
+
+    Large days are written by several tasks.
+    """
+    table = table or new_work_dir(spark, "clean-archive")
+    clean = quality.clean_archive(_archive(spark, base))
+    (clean.withColumn("day", utc_day(F.col(ARCHIVE_CLOCK))).hint("rebalance", "day")
+     .write.mode("overwrite").partitionBy("day").parquet(table))
+    return spark.read.parquet(table).select(clean.columns)
+
+
 def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_price_quantiles(_archive(spark, base), ARCHIVE_CLOCK)
 
@@ -285,6 +303,19 @@ def tick_feed_publish(spark: SparkSession, base: str, topic_dir: str | None = No
     return spark.read.parquet(topic_dir).select("tick_id", "key", "value")
 
 
+def split_hot_symbols(spark: SparkSession, base: str, partitions: int | None = None,
+                      topic_dir: str | None = None) -> DataFrame:
+    """Write the topic in a new layout that splits hot keys, and return each record's new place.
+
+    The records lie below ``topic_dir``, one folder for each new partition, with key and value unchanged.
+    """
+    topic_dir = topic_dir or new_work_dir(spark, "even-topic")
+    dealt = topic_layout.split_hot_keys(_messages(spark, base), partitions)
+    (dealt.repartitionByRange("new_partition", "new_offset").sortWithinPartitions("new_partition", "new_offset")
+     .write.mode("overwrite").partitionBy("new_partition").parquet(topic_dir))
+    return spark.read.parquet(topic_dir).select("topic", "msg_partition", "msg_offset", "hot", "new_partition", "new_offset")
+
+
 def returns_to_tick_messages(spark: SparkSession, base: str,
                              start: str = "2026-03-02 14:30:00", spacing_ms: int = 100) -> DataFrame:
     """A replayable tick feed from compounded returns, as keyed JSON messages."""

@@ -28,8 +28,7 @@ from tickforge.sources.messages import (is_end_of_input, make_dirs, message_text
 from tickforge.sources.tables import read_table, table_path
 from tickforge.streaming import jobs as S
 
-#: Watermark delay on the arrival clock.  For a live topic it must cover how far
-#: the log partitions drift apart while they are read.
+#: Watermark delay on the arrival clock, for topics read in order.
 ARRIVAL_DELAY = "10 seconds"
 #: Delay on the payload clock, where ticks may be late by any time.
 REPLAY_DELAY = "36500 days"
@@ -75,38 +74,50 @@ def _decoded_trends(spark: SparkSession, folder: str) -> DataFrame:
     return messages.decode_trend_messages(msgs).select(*TREND_COLUMNS)
 
 
-def start_trend_pipeline(spark: SparkSession, raw: DataFrame, work: str, delay: str = ARRIVAL_DELAY,
-                         trigger: dict | None = None, publish: Callable[[DataFrame], None] | None = None):
+def start_quarantine(raw: DataFrame, work: str, trigger: dict | None = None):
+    """Write rejected payloads with a reason; accepted and rejected counts are observed metrics of the query."""
+    parsed = ingest.split_ticks(S.not_marker(raw)).observe(
+        "feed_health", F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        "msg_partition", "msg_offset", "payload", "reason", "arrival_ts")
+    return S.start(rejects, S.BatchFolderSink(f"{work}/quarantine", {"rejects": lambda d: d}),
+                   f"{work}/checkpoint/quarantine", trigger=trigger)
+
+
+def start_trend_pipeline(spark: SparkSession, raw: DataFrame, work: str, clock: str | None = None,
+                         delay: str = ARRIVAL_DELAY, duration: str = S.ONE_MINUTE, trigger: dict | None = None,
+                         publish: Callable[[DataFrame], None] | None = None):
     """The original job as two queries on one message stream.
 
-    Trends: arrival-clock windows, emitted once when closed, written as JSON
-    messages with a null key and as console lines from the same persisted
-    batch.  Quarantine: rejected payloads with a reason; accepted and
-    rejected counts are reported as observed metrics of that query.
+    Trends: windows of ``duration``, emitted once when closed, written as JSON messages with
+    a null key and as console lines from the same persisted batch.  Quarantine: rejected
+    payloads with a reason.
+
+    A tick belongs to the window in which the job reads it.  No tick is ever late, however
+    far the partitions of the topic lie apart, and a window also closes while the topic is
+    quiet.  To replay a stored topic, name its ``clock`` column instead: windows then follow
+    that column, and ticks more than ``delay`` behind the others are late.
 
     ``publish`` also sends the messages of each batch elsewhere, for example to
     a broker: ``lambda m: write_kafka(m, kafka_sink_options(servers))``.
     """
-    wm = raw.withWatermark("arrival_ts", delay)
-    trends = S.trend_stream(S.accepted_ticks(wm), clock="arrival_ts")
+    if clock is None:
+        timed = S.with_reading_clock(spark, raw)
+        ticks, clock = S.accepted_ticks(timed, [S.READ_AT, "topic", "msg_offset", "arrival_ts"]), S.READ_AT
+    else:
+        ticks = S.accepted_ticks(raw.withWatermark(clock, delay))
+    trends = S.trend_stream(ticks, clock=clock, duration=duration)
     sink = S.BatchFolderSink(f"{work}/out", _trend_outputs(), console=_console_to(f"{work}/console"),
                              publish=publish and (lambda df: publish(messages.encode_trends(df))))
-    q1 = S.start(trends, sink, f"{work}/checkpoint/trends", trigger=trigger)
-    parsed = ingest.split_ticks(S.not_marker(raw)).observe(
-        "feed_health", F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "payload", "reason", "arrival_ts")
-    q2 = S.start(rejects, S.BatchFolderSink(f"{work}/quarantine", {"rejects": lambda d: d}),
-                 f"{work}/checkpoint/quarantine", trigger=trigger)
-    return [q1, q2]
+    return [S.start(trends, sink, f"{work}/checkpoint/trends", trigger=trigger), start_quarantine(raw, work, trigger)]
 
 
 def market_trend_stream(spark: SparkSession, base: str) -> DataFrame:
     """The original job over the stored topic: trend messages read back as rows."""
     work = new_work_dir(spark, "market-trend-stream")
     raw = _raw_with_marker(spark, base, work)
-    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, trigger=tr), f"{work}/control")
+    S.run_bounded(spark, lambda tr: start_trend_pipeline(spark, raw, work, "arrival_ts", trigger=tr), f"{work}/control")
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
@@ -117,7 +128,7 @@ def resume_trend_stream(spark: SparkSession, base: str) -> DataFrame:
     windows.  Windows closed by then are already written and not written again.
     """
     work = new_work_dir(spark, "resume-trend-stream")
-    replay_in_order(spark, base, work, lambda raw, tr: start_trend_pipeline(spark, raw, work, trigger=tr))
+    replay_in_order(spark, base, work, lambda raw, tr: start_trend_pipeline(spark, raw, work, "arrival_ts", trigger=tr))
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
@@ -132,7 +143,7 @@ def exactly_once_trend_files(spark: SparkSession, base: str,
     """
     work = new_work_dir(spark, "exactly-once-trends")
     replay_in_order(spark, base, work, lambda raw, tr: start_trend_pipeline(
-        spark, raw, work, trigger=tr, publish=publish), retries=1)
+        spark, raw, work, "arrival_ts", trigger=tr, publish=publish), retries=1)
     return _decoded_trends(spark, f"{work}/out/messages")
 
 

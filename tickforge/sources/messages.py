@@ -167,6 +167,12 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"cannot move {path} into {folder}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
 def _names(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _file_system(spark, folder)
     return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []

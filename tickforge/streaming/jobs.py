@@ -36,9 +36,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tickforge.functions import trend_rules as R
 from tickforge.operators import ingest
 from tickforge.operators.windows import trends_from_stats
-from tickforge.sources.messages import DEFAULT_TOPIC, end_of_input_record, is_end_of_input, make_dirs, move_into
+from tickforge.sources.messages import (DEFAULT_TOPIC, END_OF_INPUT_POSITION, end_of_input_record, is_end_of_input,
+                                        make_dirs, move_into)
 
 ONE_MINUTE = "1 minute"
+#: Column of the reading clock.
+READ_AT = "read_at"
 
 
 def accepted_ticks(raw: DataFrame, keep: list[str] | None = None, topic: str = DEFAULT_TOPIC,
@@ -59,6 +62,19 @@ def accepted_ticks(raw: DataFrame, keep: list[str] | None = None, topic: str = D
                         & ~is_end_of_input(clock))
 
 
+def with_reading_clock(spark: SparkSession, raw: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Messages with ``read_at``, the wall clock of the micro-batch that reads them, as a watermarked column.
+
+    An empty message a second keeps the clock going while the topic is quiet, so that
+    windows close on time.  Parsing rejects it.
+    """
+    beat = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(
+        F.lit(END_OF_INPUT_POSITION).cast("long").alias("msg_offset"), F.lit(END_OF_INPUT_POSITION).alias("msg_partition"),
+        F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("msg_key"),
+        F.lit(None).cast("binary").alias("msg_value"), F.col("timestamp").alias("arrival_ts"))
+    return raw.unionByName(beat).withColumn(READ_AT, F.current_timestamp()).withWatermark(READ_AT, "0 seconds")
+
+
 def trend_stream(ticks: DataFrame, clock: str = "arrival_ts", duration: str = ONE_MINUTE,
                  slide: str | None = None, threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
     """Trend rows of a watermarked tick stream (append mode emits closed windows)."""
@@ -238,7 +254,8 @@ def run_bounded(spark: SparkSession, start_fn: Callable[[dict], list[StreamingQu
             for q in queries:
                 progs = q.recentProgress
                 fed = [i for i, p in enumerate(progs) if p.get("numInputRows", 0) > 0]
-                if not fed or len(progs) <= fed[-1] + 1 or _state_rows(q) != 0:
+                closing = bool(fed and progs[fed[-1]].get("stateOperators"))
+                if not fed or closing and (len(progs) <= fed[-1] + 1 or _state_rows(q) != 0):
                     done = False
             if done:
                 break
