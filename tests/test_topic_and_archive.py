@@ -43,7 +43,7 @@ def test_records_are_dealt_evenly(spark, n, partitions, keys):
 
 
 def test_quotas_fill_up_the_lowest():
-    assert topic_layout.even_quotas([5, 0, 2], 5) == [0, 4, 1] or topic_layout.even_quotas([5, 0, 2], 5) == [0, 3, 2]
+    assert topic_layout.even_quotas([5, 0, 2], 5) == [0, 4, 1]
     assert topic_layout.even_quotas([0, 0, 0], 7) == [3, 2, 2]
     assert topic_layout.even_quotas([9, 1], 0) == [0, 0]
 

@@ -99,7 +99,7 @@ def _low32(digits: Column) -> Column:
 
 
 # Java-style special number words that a string price may hold.
-_JAVA_SPECIAL = r"^[+-]?(NaN|Infinity)$"
+_JAVA_SPECIAL = r"^[+-]?(NaN|Infinity)\z"
 # A decimal number; a SQL cast would also take a type suffix or hexadecimal digits.
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -114,8 +114,16 @@ def coerce_symbol(value: Column, kind: Column, number: Column) -> Column:
             .when(kind.isNotNull(), F.coalesce(number, _as_string(value))))
 
 
+# White space and control characters around a number in a string.
+_AROUND = "".join(map(chr, range(33)))
+
+
+def _trimmed(text: Column) -> Column:
+    return F.trim(text, F.lit(_AROUND))
+
+
 def _string_to_double(text: Column) -> Column:
-    t = F.trim(text)
+    t = _trimmed(text)
     known = t.rlike(_DECIMAL) | t.rlike(_JAVA_SPECIAL)
     return F.when(known, F.coalesce(t.try_cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
 
@@ -129,8 +137,8 @@ def coerce_price(value: Column, kind: Column) -> Column:
 
 
 def _string_to_int(text: Column) -> Column:
-    t = F.trim(text)
-    digits = t.rlike(r"^[+-]?\d+$")
+    t = _trimmed(text)
+    digits = t.rlike(r"^[+-]?\d+\z")
     as_double = _string_to_double(t)
     return (F.when(digits, F.coalesce(t.try_cast("int"), F.lit(0)))
             .otherwise(F.when(t.rlike(_DECIMAL), _d2i(as_double)).otherwise(F.lit(0))))

@@ -27,14 +27,17 @@ def enrich_trends_with_listings(trends: DataFrame, listings: DataFrame) -> DataF
 
 def daily_symbol_summary(archive: DataFrame, listings: DataFrame, clock: str = "event_ts",
                          id_col: str = "tick_id") -> DataFrame:
-    """Per symbol and UTC day: counts, volume, first/last/low/high price, flagged minutes."""
+    """Per symbol and UTC day: counts, volume, first/last/low/high price, flagged minutes.
+
+    Ticks whose price is not finite only count for the flagged minutes.
+    """
     t = finite_prices(archive)
     order = F.struct(F.col(clock), F.col(id_col))
     daily = t.groupBy("symbol", utc_day(F.col(clock)).alias("day")).agg(
         F.count(F.lit(1)).alias("ticks"), F.sum(F.col("volume").cast("long")).alias("volume"),
         F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"),
         F.min("price").alias("low"), F.max("price").alias("high"))
-    tr = market_trends(t, clock)
+    tr = market_trends(archive, clock)
     tr_day = F.date_from_unix_date(
         F.floor((F.col("windowEndTimestamp") - 1) / (MICROS_PER_DAY // 1000)).cast("int"))
     flagged = (tr.where("isVolatilityAnomaly").groupBy("symbol", tr_day.alias("day"))

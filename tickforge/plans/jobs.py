@@ -289,7 +289,7 @@ def tick_feed_publish(spark: SparkSession, base: str, topic_dir: str | None = No
     """Publish the archive to a tick topic folder, keyed by symbol, in per-key order.
 
     Messages are hash-partitioned by key into ``partitions`` log partitions
-    and sorted by (key, event time, id) inside each, the order a keyed log
+    and in order of (key, event time, id) inside each, the order a keyed log
     keeps.  With a broker, ``sources.messages.write_kafka`` sends the same
     frame.
     """

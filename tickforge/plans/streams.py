@@ -42,12 +42,18 @@ def _raw_with_marker(spark: SparkSession, base: str, work: str) -> DataFrame:
 
 def replay_in_order(spark: SparkSession, base: str, work: str, start_fn: Callable, stretches: int = 4,
                     retries: int = 0, closes: bool = True) -> None:
-    """Replay the stored topic in arrival order, stopping and restarting after each stretch.
+    """Replay the stored topic in arrival order (see ``replay_messages``)."""
+    replay_messages(spark, read_table(spark, base, "tick_messages"), work, start_fn, stretches, retries, closes)
+
+
+def replay_messages(spark: SparkSession, stored: DataFrame, work: str, start_fn: Callable, stretches: int = 4,
+                    retries: int = 0, closes: bool = True) -> None:
+    """Replay messages in arrival order, stopping and restarting the job after each stretch.
 
     ``start_fn(raw, trigger)`` starts the job's queries on the message stream;
     ``closes`` tells whether they hold windows that the end of input closes.
     """
-    staged = stage_in_order(spark, read_table(spark, base, "tick_messages"), f"{work}/staged", stretches)
+    staged = stage_in_order(spark, stored, f"{work}/staged", stretches)
     make_dirs(spark, f"{work}/topic")
 
     def start(trigger: dict):
@@ -147,6 +153,25 @@ def exactly_once_trend_files(spark: SparkSession, base: str,
     return _decoded_trends(spark, f"{work}/out/messages")
 
 
+def trends_by_reading_time(spark: SparkSession, stored: DataFrame) -> DataFrame:
+    """Trends of the minutes in which a job read its ticks, with the number of ticks.
+
+    ``arrival_ts`` of the stored messages is the time at which each was read.  Live, that is the
+    wall clock, which ``start_trend_pipeline`` uses unless told otherwise.
+    """
+    work = new_work_dir(spark, "reading-time-trends")
+    sink = S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d.select(
+        "symbol", "windowEndTimestamp", "ticks", R.average(F.col("price_sum"), F.col("ticks")).alias("averagePrice"),
+        R.anomaly_flag(F.col("low"), F.col("high")).alias("isVolatilityAnomaly"))})
+
+    def start(raw: DataFrame, trigger: dict):
+        stats = S.window_stats_stream(S.accepted_ticks(raw.withWatermark("arrival_ts", "0 seconds")))
+        return [S.start(stats, sink, f"{work}/checkpoint", trigger=trigger)]
+
+    replay_messages(spark, stored, work, start)
+    return spark.read.parquet(f"{work}/out/trends").drop("batch_id")
+
+
 def trend_alert_stream(spark: SparkSession, base: str) -> DataFrame:
     """Anomalous trend windows published as alert messages."""
     work = new_work_dir(spark, "trend-alerts")

@@ -5,7 +5,8 @@ overwrite, so a job rewrites only the hours it touches and running it twice
 leaves the same files.  A merge first stages the rows of the touched hours
 (kept old rows plus new rows) below the checkpoint root, then overwrites
 those partitions from the staged copy; it never reads and overwrites the same
-path in one job.
+path in one job.  An hour that a merge leaves without trends keeps a row without a
+window, which readers leave out.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_trend_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TREND_COLUMNS)
+    return spark.read.parquet(path).where(F.col("windowEndTimestamp").isNotNull()).select(*TREND_COLUMNS)
 
 
 def write_partitions(df: DataFrame, path: str) -> None:
@@ -53,22 +54,26 @@ def merge_trends(spark: SparkSession, new_trends: DataFrame, path: str,
     has a new trend is replaced by that one new row; other rows stay as they
     are, repeats included.  ``replace='windows'``: every existing row whose
     window end lies in the span the new trends cover is replaced (a backfill
-    of a stretch of the topic).
+    of a stretch of the topic).  The new trends are worked out once and stored.
     """
-    new = _with_partition(new_trends.select(*TREND_COLUMNS)).dropDuplicates(
-        ["symbol", "windowEndTimestamp"])
+    staged = new_work_dir(spark, "trend-merge")
+    new = _with_partition(new_trends.select(*TREND_COLUMNS)).dropDuplicates(["symbol", "windowEndTimestamp"])
+    new.write.parquet(f"{staged}/new")
+    new = spark.read.parquet(f"{staged}/new")
     if not _exists(spark, path):
         write_partitions(new, path)
         return
     old = _with_partition(read_trend_table(spark, path))
-    hours = new.select(PARTITION).distinct()
-    touched = old.join(hours, PARTITION, "left_semi")
     if replace == "keys":
+        touched = old.join(new.select(PARTITION).distinct(), PARTITION, "left_semi")
         kept = touched.join(new.select("symbol", "windowEndTimestamp"),
                             ["symbol", "windowEndTimestamp"], "left_anti")
     else:
         lo, hi = new.agg(F.min("windowEndTimestamp"), F.max("windowEndTimestamp")).first()
-        kept = touched.where((F.col("windowEndTimestamp") < lo) | (F.col("windowEndTimestamp") > hi))
-    staged = new_work_dir(spark, "trend-merge")
-    kept.unionByName(new).write.mode("overwrite").parquet(staged)
-    write_partitions(spark.read.parquet(staged), path)
+        if lo is None:
+            return
+        touched = old.where(F.col(PARTITION).between((lo - 1) // _HOUR_MS, (hi - 1) // _HOUR_MS))
+        kept = touched.where(~F.col("windowEndTimestamp").between(lo, hi))
+        kept = kept.unionByName(touched.select(PARTITION).distinct(), allowMissingColumns=True)
+    kept.unionByName(new).write.parquet(f"{staged}/merged")
+    write_partitions(spark.read.parquet(f"{staged}/merged"), path)

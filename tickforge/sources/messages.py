@@ -195,13 +195,12 @@ def publish_ticks_to_folder(encoded: DataFrame, folder: str, partitions: int = 3
                             time_col: str = "event_ts", id_col: str = "tick_id") -> None:
     """Write keyed messages as a topic folder: one log partition per key hash.
 
-    Within each log partition messages are in (key, time, id) order, so every
-    key keeps its own order.  All messages of one key land in one partition,
-    as in a keyed log; that ordering is the point of keying, so a hot key is
-    one ordered sequence by design.
+    Within each log partition messages are in (key, time, id) order, from file to file by
+    name and within each file, so every key keeps its own order.  Any number of tasks write a
+    log partition, each a range of it, so that neither the size of the table nor a hot key
+    makes one task large.
     """
+    order = ["msg_partition", "key", time_col, id_col]
     logp = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    (encoded.withColumn("msg_partition", logp)
-     .repartition(partitions, "msg_partition")
-     .sortWithinPartitions("msg_partition", "key", time_col, id_col)
+    (encoded.withColumn("msg_partition", logp).repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("msg_partition").parquet(folder))
