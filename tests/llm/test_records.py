@@ -102,8 +102,8 @@ def test_language_families():
     rows += [(f"der {w} und das haus mit {w}", "de") for w in ("hund", "baum", "tisch", "stein")] * 5
     rows += [(f"le {w} et la maison avec {w}", "fr") for w in ("chat", "chien", "roi", "livre")] * 5
     model = language.fit_languages(rows)
-    assert [model.predict(t)[0] for t in ("the house", "das haus und der hund", "la maison et le roi", "12 !", "")] == [
-        "en", "de", "fr", "und", "und"]
+    assert [model.predict(t)[0] for t in ("the house", "das haus und der hund", "la maison et le roi", "12 !", "", "½ ² ①")] == [
+        "en", "de", "fr", "und", "und", "und"]
     assert language.fit_languages([]).predict("text") == ("und", 0.0)
 
 

@@ -9,7 +9,6 @@ tells two close relatives apart.
 from __future__ import annotations
 
 import pickle
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -31,7 +30,6 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 BUCKETS = 1 << 13
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters part words.
 TO_SPACE = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 SAMPLE_PER_LANGUAGE = 1000
@@ -39,33 +37,65 @@ SAMPLE_PER_LANGUAGE = 1000
 PIECE_WORDS = 12
 
 
-def trigram_vector(text: str) -> np.ndarray:
-    """Square roots of hashed trigram counts, scaled to length 1."""
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
+def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed trigrams of a text and the square roots of their counts, scaled to length 1."""
     data = b" " + b" ".join(text.lower().encode().translate(TO_SPACE).split()) + b" "
     codes = np.frombuffer(data, np.uint8).astype(np.uint32)
     if len(codes) < 3:
-        return np.zeros(BUCKETS, np.float32)
+        return np.empty(0, np.uint16), np.empty(0, np.float32)
     mixed = (codes[:-2] * np.uint32(65599) + codes[1:-1]) * np.uint32(65599) + codes[2:]
-    counts = np.sqrt(np.bincount((mixed * np.uint32(2654435761)) >> np.uint32(19), minlength=BUCKETS))
-    return (counts / np.linalg.norm(counts)).astype(np.float32)
+    counts = np.bincount((mixed * np.uint32(2654435761)) >> np.uint32(19), minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    roots = np.sqrt(counts[found])
+    return found.astype(np.uint16), (roots / np.linalg.norm(roots)).astype(np.float32)
+
+
+class TrigramTable:
+    """Trigrams of many texts; only the rows that are asked for become full vectors."""
 
+    def __init__(self, texts: list[str]):
+        rows = [trigrams(t) for t in texts]
+        self.ends = np.cumsum([0, *(len(found) for found, _ in rows)])
+        self.buckets = np.concatenate([np.empty(0, np.uint16), *(found for found, _ in rows)])
+        self.values = np.concatenate([np.empty(0, np.float32), *(roots for _, roots in rows)])
 
-def fit_svm(x: np.ndarray, y: np.ndarray, rounds: int = 30, penalty: float = 1e-4) -> np.ndarray:
-    """Linear support vector machine by averaged subgradient steps; ``y`` is 1 or -1, the last weight the bias."""
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """Full vectors of some texts, with a last component of 1 for the bias."""
+        full = np.zeros((len(rows), BUCKETS + 1), np.float32)
+        full[:, -1] = 1
+        sizes = self.ends[rows + 1] - self.ends[rows]
+        at = np.arange(sizes.sum()) + np.repeat(self.ends[rows] - (np.cumsum(sizes) - sizes), sizes)
+        full[np.repeat(np.arange(len(rows)), sizes), self.buckets[at]] = self.values[at]
+        return full
+
+
+def fit_svm(table: TrigramTable, rows: np.ndarray, y: np.ndarray, rounds: int = 30, penalty: float = 1e-4) -> np.ndarray:
+    """Linear support vector machine by averaged subgradient steps over some rows of a table.
+
+    ``y`` is 1 or -1 for each of ``rows``; the last weight is the bias.  Full vectors exist
+    for one step's texts at a time, so memory depends neither on their number nor on that
+    of the machines.
+    """
     rng = np.random.default_rng(0)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     share = np.where(y > 0, (y > 0).mean(), (y < 0).mean())
-    weights, mean, step = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0
+    weights, mean, step = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1), 0
+    parts = max(1, len(rows) // 64)
     for r in range(rounds):
-        for part in np.array_split(rng.permutation(len(x)), max(1, len(x) // 64)):
+        for part in np.array_split(rng.permutation(len(rows)), parts):
             step += 1
             rate = 1 / (penalty * (step + 1000))
-            wrong = part[y[part] * (x[part] @ weights) < 1]
-            pull = (y[wrong] / share[wrong]) @ x[wrong] / (2 * len(part))
+            x = table.vectors(rows[part])
+            wrong = y[part] * (x @ weights) < 1
+            pull = (y[part] / share[part])[wrong] @ x[wrong] / (2 * len(part))
             weights = weights * (1 - rate * penalty) + rate * pull
             if r >= rounds // 2:
                 mean += weights
-    return (mean / max(1, np.abs(x @ mean).mean())).astype(np.float32) if step else mean.astype(np.float32)
+    sizes = [np.abs(table.vectors(part) @ mean).sum() for part in np.array_split(rows, parts)]
+    return (mean / max(1, sum(sizes) / len(rows))).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -76,11 +106,11 @@ class LanguageModel:
     languages: dict[str, tuple[str, ...]]
     pairs: dict[tuple[str, str], np.ndarray]
 
-    def _vote(self, x: np.ndarray, classes: tuple[str, ...]) -> tuple[str, float]:
+    def _vote(self, found: np.ndarray, values: np.ndarray, classes: tuple[str, ...]) -> tuple[str, float]:
         won, sure = dict.fromkeys(classes, 0.0), dict.fromkeys(classes, 1.0)
         for a, b in combinations(classes, 2):
             w = self.pairs[a, b]
-            chance = 1 / (1 + np.exp(-4 * float(x @ w[:-1] + w[-1])))
+            chance = 1 / (1 + np.exp(-4 * float(values @ w[found] + w[-1])))
             won[a if chance >= 0.5 else b] += 1
             sure[a], sure[b] = min(sure[a], chance), min(sure[b], 1 - chance)
         best = max(classes, key=lambda c: (won[c], sure[c]))
@@ -88,11 +118,11 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """Language and confidence; ``und`` with 0 for a text without letters."""
-        if not self.families or not LETTER.search(text):
+        if not self.families or not has_letter(text):
             return UNKNOWN, 0.0
-        x = trigram_vector(text)
-        family, sure = self._vote(x, self.families)
-        language, more = self._vote(x, self.languages[family])
+        x = trigrams(text)
+        family, sure = self._vote(*x, self.families)
+        language, more = self._vote(*x, self.languages[family])
         return language, min(1.0, max(0.0, sure * more))
 
 
@@ -103,10 +133,10 @@ def fit_languages(rows: list[tuple[str, str]]) -> LanguageModel:
         words = text.split()
         start = len(words) // 2
         for piece in (text, " ".join(words[start:start + PIECE_WORDS]), " ".join(words[start:start + 3])):
-            if LETTER.search(piece):
+            if has_letter(piece):
                 texts.append(piece)
                 names.append(name)
-    x = np.array([trigram_vector(t) for t in texts]) if texts else np.zeros((0, BUCKETS))
+    table = TrigramTable(texts)
     names = np.array(names, dtype=object)
     groups: dict[str, list[str]] = {}
     for name in sorted(set(names)):
@@ -116,7 +146,7 @@ def fit_languages(rows: list[tuple[str, str]]) -> LanguageModel:
     for classes, of in ((tuple(groups), family), *((tuple(g), names) for g in groups.values())):
         for a, b in combinations(classes, 2):
             rows_of = np.flatnonzero((of == a) | (of == b))
-            pairs[a, b] = fit_svm(x[rows_of], np.where(of[rows_of] == a, 1.0, -1.0))
+            pairs[a, b] = fit_svm(table, rows_of, np.where(of[rows_of] == a, 1.0, -1.0))
     return LanguageModel(tuple(groups), {f: tuple(g) for f, g in groups.items()}, pairs)
 
 
