@@ -6,13 +6,15 @@ That page is written as a ``response`` with its payload, all others with the sam
 payload as ``revisit`` records that refer to it and carry no payload.
 
 Archives are written by Spark's text writer, whose line separator is the end of a
-WARC record, so a retried task never leaves half a file in place, and are read
-back from whole files, record by record, by the lengths in their headers.
+WARC record, so a retried task never leaves half a file in place, and compressed.  They
+are read back file by file, record by record, by the lengths in their headers.  The number
+of records in a file follows from the longest page, so that no file is too large for that.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -28,8 +30,8 @@ CRLF = "\r\n"
 RECORD_END = "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 URN = "urn:page:"
-#: Records in one archive file; at a few kB a page a file stays near 10 MB.
-FILE_RECORDS = 2000
+#: Records in one archive file at most, and bytes of their payloads, unless a single page has more.
+FILE_RECORDS, FILE_BYTES = 2000, 256 << 20
 READ_SCHEMA = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
                "refers_to long")
 
@@ -89,9 +91,11 @@ def archive_records(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
-    """Write the records of ``pages`` as WARC files below ``path``, which must not exist yet."""
-    (archive_records(pages, min_bytes).write.option("lineSep", RECORD_END)
-     .option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    """Write the records of ``pages`` as compressed WARC files below ``path``, which must not exist yet."""
+    longest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    records = max(1, min(FILE_RECORDS, FILE_BYTES // (longest + 1)))
+    (archive_records(pages, min_bytes).write.option("lineSep", RECORD_END).option("compression", "gzip")
+     .option("maxRecordsPerFile", records).text(path))
 
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
@@ -119,7 +123,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         names = [c.split()[0] for c in READ_SCHEMA.split(", ")]
         for batch in batches:
             for data in batch["content"]:
-                out = pd.DataFrame(parse_archive(data), columns=names)
+                out = pd.DataFrame(parse_archive(gzip.decompress(data)), columns=names)
                 yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(rows, READ_SCHEMA)
