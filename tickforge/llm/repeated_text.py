@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once in a corpus, byte for byte.
 
 Equal strings are found by suffix arrays, but only where a repeat is possible.  Every window of
-400 bytes is named after the least hash among the short strings in it, so equal windows have
+400 bytes (a parameter) is named after the least hash among the short strings in it, so equal windows have
 equal names, wherever they stand.  Consecutive windows of one name form a stretch.  A name that
 occurs once has no repeat.  A stretch whose whole text occurs again is repeated as a whole.  What
 is left are the ends of repeated passages: their stretches, with one copy of each they can match,
@@ -18,6 +18,7 @@ no group is ever gathered whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,11 @@ from pyspark.sql import functions as F
 
 from tickforge.llm.arrow_maps import slices
 from tickforge.llm.shingles import BASE, LETTERS, UNBASE, mix, _powers
-from tickforge.session import checkpoint_root
+from tickforge.session import checkpoint_root, stored
 from tickforge.sources.tables import read_table
 
-#: Length of a repeated string, and of the strings that windows are named after.
+#: Length of a repeated string.  Windows are named after strings of a quarter of it.
 LENGTH = 400
-NAME_LENGTH = 100
 BLOCK_BYTES = 128 << 10
 #: Stretches of one name that are sorted together, at most.
 BLOCK_STRETCHES = 2000
@@ -67,12 +67,12 @@ def least_in_windows(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:n], before[width - 1:width - 1 + n])
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, ...]:
+def stretches(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Name, hash of the whole, first and last window, and whether a window may repeat inside, of each stretch."""
-    if len(text) < LENGTH:
+    if len(text) < length:
         return tuple(np.empty(0, np.int64) for _ in range(5))
-    hashes, width = Hashes(text), LENGTH - NAME_LENGTH + 1
-    short = hashes.each(NAME_LENGTH)
+    hashes, width = Hashes(text), length - length // 4 + 1
+    short = hashes.each(length // 4)
     names = least_in_windows(short, width)
     first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
     last = np.append(first[1:], len(names)) - 1
@@ -87,7 +87,7 @@ def stretches(text: bytes) -> tuple[np.ndarray, ...]:
         if b - a < last.max() + width:
             lo, hi = np.searchsorted(last, a - width + 1), np.searchsorted(first, a, side="right")
             inside[lo:hi] |= (own[lo:hi] == short[a]) & (b <= last[lo:hi] + width - 1) & (a >= first[lo:hi])
-    return own.view(np.int64), hashes.of(first, last + LENGTH).view(np.int64), first, last, inside
+    return own.view(np.int64), hashes.of(first, last + length).view(np.int64), first, last, inside
 
 
 def sort_directly(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -166,34 +166,34 @@ def _spans(keys: list, starts: list, ends: list) -> pa.Table:
                      "end": pa.array(ends, pa.int32())})
 
 
-def _sort_block(table: pa.Table) -> pa.Table:
+def _sort_block(table: pa.Table, length: int) -> pa.Table:
     """Repeated spans of the stretches in a block."""
     texts = table.column("text").to_pylist()
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    windows = [np.arange(a, b - LENGTH + 1) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-    found = repeated_starts(b"".join(texts), np.concatenate(windows))
+    windows = [np.arange(a, b - length + 1) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    found = repeated_starts(b"".join(texts), np.concatenate(windows), length)
     owner = np.searchsorted(offsets, found, side="right") - 1
     breaks = np.flatnonzero(np.diff(found, prepend=-2) != 1)
     breaks = np.union1d(breaks, np.flatnonzero(np.diff(owner, prepend=-1)))
     last = np.append(breaks[1:], len(found)) - 1
     shift = table.column("first").to_numpy() - offsets[:-1]
     who = owner[breaks]
-    return _spans(table.column("key").to_numpy()[who], found[breaks] + shift[who], found[last] + shift[who] + LENGTH)
+    return _spans(table.column("key").to_numpy()[who], found[breaks] + shift[who], found[last] + shift[who] + length)
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _window_hashes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            hashes = Hashes(row["text"]).each(LENGTH).view(np.int64)
+            hashes = Hashes(row["text"]).each(length).view(np.int64)
             place = np.arange(len(hashes), dtype=np.int32) + row["first"]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(hashes), row["key"])), pa.array(place), pa.array(hashes)], ["key", "start", "hash"])
 
 
-def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _name_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, 1):
-            found = [stretches(t) for t in part.column(1).to_pylist()]
+            found = [stretches(t, length) for t in part.column(1).to_pylist()]
             keys = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
             name, whole, first, last, inside = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
@@ -202,19 +202,19 @@ def _name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["key", "name", "whole", "first", "last", "inside"])
 
 
-def repeated_spans(texts: DataFrame, block_stretches: int = BLOCK_STRETCHES) -> DataFrame:
+def repeated_spans(texts: DataFrame, block_stretches: int = BLOCK_STRETCHES, length: int = LENGTH) -> DataFrame:
     """``key``, ``start`` and ``end`` of repeated passages; spans of a text may overlap.
 
     ``texts`` has ``key`` (long) and ``text`` (binary).
     """
-    named = texts.mapInArrow(_name_windows, "key long, name long, whole long, first int, last int, inside boolean")
-    named = named.checkpoint()
+    named = texts.mapInArrow(partial(_name_windows, length=length), "key long, name long, whole long, first int, last int, inside boolean")
+    named = stored(named, "window-names")
     names = named.groupBy("name").agg(F.count("*").alias("n"), F.max("inside").alias("inner")).where("n > 1 or inner")
-    named = named.join(names.select("name"), "name").checkpoint()
+    named = stored(named.join(names.select("name"), "name"), "shared-names")
     wholes = named.groupBy("name", "whole").agg(
         F.count("*").alias("n"), F.max("inside").alias("inner"), F.min(F.struct("key", "first", "last")).alias("one"))
     again = named.join(wholes.where("n > 1").select("name", "whole"), ["name", "whole"])
-    spans = again.select("key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+    spans = again.select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     open_names = wholes.groupBy("name").agg(
         F.count("*").alias("stretches"), F.max((F.col("n") == 1) | F.col("inner")).alias("open")).where("open")
     left = wholes.join(open_names, "name").select("name", "stretches", "one.*").checkpoint()
@@ -222,15 +222,16 @@ def repeated_spans(texts: DataFrame, block_stretches: int = BLOCK_STRETCHES) ->
                          "key")
               .select("key", "text", F.explode("all").alias("one"))
               .select("key", "one.*", F.substring("text", F.col("one.first") + 1, F.col("one.last") - F.col("one.first")
-                                                  + LENGTH).alias("text")))
-    pieces = pieces.checkpoint()
+                                                  + length).alias("text")))
+    pieces = stored(pieces, "open-stretches")
     total = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("name"), F.lit(max(1, -(-total // BLOCK_BYTES))))
     fits = F.col("stretches") <= block_stretches
-    sorted_ = pieces.where(fits).groupBy(block.alias("block")).applyInArrow(_sort_block, SPANS)
-    windows = pieces.where(~fits).mapInArrow(_window_hashes, "key long, start int, hash long")
+    sorted_ = pieces.where(fits).groupBy(block.alias("block")).applyInArrow(
+        lambda table: _sort_block(table, length), SPANS)
+    windows = pieces.where(~fits).mapInArrow(partial(_window_hashes, length=length), "key long, start int, hash long")
     often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    counted = windows.join(often, "hash").select("key", "start", (F.col("start") + LENGTH).alias("end"))
+    counted = windows.join(often, "hash").select("key", "start", (F.col("start") + length).alias("end"))
     return spans.unionByName(sorted_).unionByName(counted)
 
 
@@ -257,8 +258,9 @@ def _whole_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[i
 
 
 def remove_repeated(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
-                    block_stretches: int = BLOCK_STRETCHES, whole_characters: bool = False) -> DataFrame:
-    """Cut every byte covered by a 400-byte string that also starts elsewhere in the corpus.
+                    block_stretches: int = BLOCK_STRETCHES, whole_characters: bool = False,
+                    length: int = LENGTH) -> DataFrame:
+    """Cut every byte covered by a string of ``length`` bytes that also starts elsewhere in the corpus.
 
     Adds to the columns ``keep``: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept`` (the remaining bytes).  All copies of a passage go, whether in one text or
@@ -271,7 +273,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     names = [c for c in keep if c not in made]
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.select(*names, body.alias("_body"), F.xxhash64(*names, body).alias("_key"))
-    found = repeated_spans(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("text")), block_stretches)
+    found = repeated_spans(keyed.select(F.col("_key").alias("key"), F.col("_body").alias("text")), block_stretches, length)
     # the spans of a text are no more than its length; copies of a row have the same ones
     by_text = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     whole = keyed.join(by_text.withColumnRenamed("key", "_key"), "_key", "left")
@@ -298,6 +300,10 @@ def remove_repeated(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """What is removed from every stored document, with a digest of what remains."""
+    """What is removed from every stored document, with a digest of what remains and its text.
+
+    A character of which only a part remains is U+FFFD in the text.
+    """
     done = remove_repeated(read_table(spark, base, "documents"))
-    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
