@@ -97,5 +97,5 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of ``df`` from a compressed copy below the checkpoint root: later jobs neither repeat its work nor depend on executors."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
