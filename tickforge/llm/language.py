@@ -15,7 +15,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.llm.arrow_maps import map_texts
 from tickforge.llm.folds import held_out, labelled_sample
