@@ -36,6 +36,33 @@ def test_main_text_without_long_comments():
     assert main_text.main_text(f'<div><p>{text}</p></div><div id="comments">{comment * 5}</div>') == text
 
 
+LONG = "A first sentence, then a second one, and a third, all of them of some length."
+TEXT = f"<p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>"
+READ = "\n\n".join([LONG] * 3)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<html><head><title>t</title><meta charset=utf-8><body>{TEXT}</body></html>", READ),
+    (f"<head><title>t</title><script>var a;</script>{TEXT}", READ),
+    (f"<title>t</title>{TEXT}", READ),
+    ("<head><title>t</title>Plain text", "Plain text"),
+    ("<head><title>t</title><b>Bold</b> text", "Bold text"),
+    (f"<div><svg/>{TEXT}</div>", READ),
+    (f"<div><svg><path d=m/><g/><a/></svg>{TEXT}</div>", READ),
+    (f"<article>{'<div>' * 9}{TEXT}{'</div>' * 9}</article><article><p>A teaser</p></article>", READ),
+    (f"<article>{''.join(f'<div><div><section><div><p>{LONG}</p></div></section></div></div>' for _ in range(3))}"
+     "</article><article><p>A teaser</p></article>", READ),
+    (f"<div><h1>Title</h1><div>{TEXT}</div></div>", f"Title\n\n{READ}"),
+    (f"<div><h1>Title</h1><div><div>{TEXT}</div></div></div>", f"Title\n\n{READ}"),
+    (f"<main><h1>Title</h1><article>{TEXT}</article></main>", f"Title\n\n{READ}"),
+    (f"<h1>Site</h1><article><h2>Title</h2>{TEXT}</article>", f"Title\n\n{READ}"),
+    (f"<div><section>{TEXT}</section><section><p>The end.</p></section></div>", f"{READ}\n\nThe end."),
+    (f"<div><div>{TEXT}</div><div><a href=/>More</a> <a href=/>News</a></div></div>", READ),
+])
+def test_main_text_is_whole(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_archives_keep_a_payload_once(spark):
     same = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     rows = [(1, "u", same), (2, None, same), (5, "a\r\nb", same), (3, "v", None), (4, "w", "")]

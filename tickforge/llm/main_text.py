@@ -2,9 +2,11 @@
 
 Each text block gives points for its length and commas to the elements around it,
 fewer the further out they are; an element's points are discounted by the share of
-its text that is links.  The best container is the article.  Siblings of it that
-read like text too are kept with it, and everything inside is returned except parts
-that are marked as something else: menus, adverts, forms, notices, reader comments.
+its text that is links.  An element around nothing but another one is no further out
+than that one.  The best container is the article.  Siblings that read like text too,
+such as a title above it or a short last section, are kept with it, and everything
+inside is returned except parts that are marked as something else: menus, adverts,
+forms, notices, reader comments.
 
 Names such as ``has-sidebar`` mark whole pages too.  So where a marked part holds more
 text than everything outside marked parts, it is the article's, and its names count no more.
@@ -28,7 +30,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements whose text is not shown as such.
-SKIPPED_TAGS = frozenset("head script style noscript template button select textarea iframe svg object".split())
+SKIPPED_TAGS = frozenset("head title script style noscript template button select textarea iframe svg object".split())
+#: What a head can hold; anything else ends it, as its end tag is optional.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+#: Drawings and formulas, where a slash closes any element.
+FOREIGN_TAGS = frozenset(("svg", "math"))
 #: Elements for other parts of a page; a form may also go around all of it.
 OTHER_TAGS = frozenset("nav footer aside form dialog menu".split())
 #: Words in a class or id, or roles, that mark other parts of a page.
@@ -37,26 +43,33 @@ SKIPPED_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb
                           "pager pagination popup promo promoted related share sharing sidebar social sponsor "
                           "sponsored subscribe toolbar widget complementary contentinfo search alert".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A start tag that ends an open element of the same group (end tags are optional there).
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-LEVELS = 4
+#: An article beside the best one is kept with this share of its score.
 SIBLING_SHARE = 0.2
+#: Other elements beside the best one are kept if less of their text is links.
+LINK_SHARE = 0.5
 
 
 class Element:
     """An open or closed element: its place in the tree, and what its text adds up to."""
 
-    __slots__ = ("tag", "parent", "skipped", "marks", "points", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "skipped", "marks", "points", "chars", "link_chars", "all_chars")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.skipped, self.marks = tag, parent, skipped, marks
         self.points = 0.0
-        self.chars = self.link_chars = 0
+        self.chars = self.link_chars = self.all_chars = 0
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
+    def wrapped(self) -> bool:
+        """Whether the element around this one holds no other text, marked parts included."""
+        return self.parent is not None and self.parent.all_chars == self.all_chars
+
 
 class Block:
     """A text block, the element that holds it, and how many of its characters are links."""
@@ -93,6 +106,8 @@ class PageReader(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD_TAGS:
+            self.close({"head"})
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -109,7 +124,10 @@ class PageReader(HTMLParser):
         self.at = self.holder = Element(tag, self.at, self.at.skipped or tag in SKIPPED_TAGS, marks)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML but void elements
+        closed = tag not in VOID and (tag in FOREIGN_TAGS or self.inside(FOREIGN_TAGS))
+        self.handle_starttag(tag, attrs)
+        if closed:  # elsewhere a slash closes nothing but void elements
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -123,6 +141,8 @@ class PageReader(HTMLParser):
         self.holder = self.at
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and not data.isspace():
+            self.close({"head"})
         if not self.at.skipped:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
@@ -172,11 +192,30 @@ def article_blocks(blocks: list[Block]) -> list[Block]:
 def rate(blocks: list[Block]) -> None:
     """Give the points and lengths of text blocks to the elements around them."""
     for b in blocks:
-        for level, node in enumerate(_upwards(b.holder)):
+        level = 0
+        for node in _upwards(b.holder):
             node.chars += len(b.text)
             node.link_chars += b.linked
-            if level < LEVELS:
-                node.points += b.points / (1, 1, 2, 4)[level]
+            node.points += b.points / max(level, 1)
+            level += not node.wrapped()
+
+
+def beside(best: Element, blocks: list[Block]) -> set[Element]:
+    """Siblings of the best container, or of the wrappers around it, that belong to the article.
+
+    A page that marks articles as such says where one ends.  There only other articles of some
+    weight are kept, and headings if the best one does not begin with its own.
+    """
+    top = best
+    while top.wrapped():
+        top = top.parent
+    found = {n for b in blocks for n in _upwards(b.holder) if n is not top and n.parent is top.parent}
+    if best.tag not in ARTICLE_TAGS:
+        return {n for n in found if n.link_chars < LINK_SHARE * n.chars}
+    first = next(b.holder for b in blocks if best in _upwards(b.holder))
+    titled = any(n.tag in HEADINGS for n in _upwards(first))
+    least = max(SIBLING_SHARE * best.score(), 1)
+    return {n for n in found if (not titled if n.tag in HEADINGS else n.score() >= least)}
 
 
 def main_text(html: str) -> str:
@@ -184,17 +223,17 @@ def main_text(html: str) -> str:
     page = PageReader()
     page.feed(html)
     page.close()
+    for b in page.blocks:
+        for n in _upwards(b.holder):
+            n.all_chars += len(b.text)
     blocks = article_blocks(page.blocks)
     rate(blocks)
-    nodes = {id(n): n for b in blocks for n in _upwards(b.holder)}
+    nodes = dict.fromkeys(n for b in blocks for n in _upwards(b.holder))
     if not nodes:
         return ""
-    articles = [n for n in nodes.values() if n.tag in ARTICLE_TAGS]
-    best = max(articles or nodes.values(), key=Element.score)
-    least = SIBLING_SHARE * best.score()
-    kept = {k for k, n in nodes.items()
-            if n is best or best.parent is not None and n.parent is best.parent and n.score() >= max(least, 1)}
-    return "\n\n".join(b.text for b in blocks if any(id(n) in kept for n in _upwards(b.holder)))
+    best = max([n for n in nodes if n.tag in ARTICLE_TAGS] or nodes, key=Element.score)
+    kept = {best} | beside(best, blocks)
+    return "\n\n".join(b.text for b in blocks if not kept.isdisjoint(_upwards(b.holder)))
 
 
 def _upwards(node: Element | None):
