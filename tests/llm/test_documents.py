@@ -129,6 +129,17 @@ def test_menu_lines_with_any_separator(spark, mark):
     assert [(r.kept, r.text) for r in rows] == [(True, good), (False, "")]
 
 
+def test_notices_but_not_sentences_with_their_words(spark):
+    good = prose(22, 40) + "."
+    notices = ["© 2020 Example. All rights reserved.", "We use cookies, see our privacy policy.", "Log in", "ALLE RECHTE VORBEHALTEN",
+               "Tous droits réservés.", "Copyright 2020, see the terms of use", "Mentions légales", "Licensed under CC BY 4.0."]
+    plain = ["A man sat on a log in the river and ate all his bread.", "Bake the cookies, then let each cookie cool for an hour.",
+             "The court found that copyright ends seventy years later.", "They catalog in spring whatever the winter has left behind."]
+    texts = [f"{good}\n{line}" for line in notices + plain] + plain
+    rows = [r.line_quality.text for r in line_quality.clean_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert rows == [good] * len(notices) + [f"{good}\n{line}" for line in plain] + plain
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0

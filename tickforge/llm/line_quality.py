@@ -24,11 +24,27 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 #: Menu entries are separated by these characters.
 SEPARATORS = r"[|<>»›•·]+"
-#: Phrases of notices that sites repeat on every page.
-BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|copyright|cookie|privacy policy|terms of (use|service)"
-    r"|enable javascript|subscribe to|sign up|log in|click here|powered by"
+#: Phrases that stand in notices and hardly anywhere else, in English, German, French and Spanish.
+NOTICES = (
+    "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    "|licensed under|lizenziert unter|sous licence|bajo (?:la )?licencia"
+    "|enable javascript|javascript aktivieren|activer javascript|active javascript"
+    "|(?:we|site|website) uses? cookies|verwende[nt] cookies|utilis(?:e|ons) des cookies|utiliza(?:mos)? cookies"
 )
+#: Words that notices are made of, but ordinary sentences have too.
+NOTICE_WORDS = (
+    "cookie|copyright|privacy policy|terms of use|terms of service|subscribe|newsletter|sign up|log in|click here"
+    "|powered by|datenschutz|datenschutzerklärung|nutzungsbedingungen|impressum|abonnieren|anmelden|hier klicken"
+    "|politique de confidentialité|conditions d'utilisation|mentions légales|s'abonner|se connecter|cliquez ici"
+    "|política de privacidad|términos de uso|aviso legal|suscríbete|suscribirse|iniciar sesión|haga clic aquí|©"
+)
+
+
+def _whole_words(phrases: str) -> str:
+    """Pattern for any of ``phrases`` in either case, but not inside longer words."""
+    return rf"(?iu)(?<!\p{{L}})({phrases})s?(?!\p{{L}})"
+
+
 WINDOW = 8
 
 
@@ -43,6 +59,8 @@ class LineRules:
     min_separators: int = 3
     max_separator_share: float = 0.15
     notice_chars: int = 300
+    min_notice_words: int = 2
+    max_button_words: int = 4
     max_lost_share: float = 0.4
 
 
@@ -62,12 +80,14 @@ def _removed(line: Column, pattern: str) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, pattern, ""))
 
 
-def line_fails(line: Column, rules: LineRules, symbols: Column, dividers: Column) -> Column:
+def line_fails(line: Column, rules: LineRules, symbols: Column, dividers: Column,
+               notices: Column) -> Column:
     """Whether a line is removed.
 
     ``symbols`` and ``dividers`` are the numbers of symbol characters and of menu
     separators in the whole text; where one is too small for any line to fail by it,
-    the counts of the lines are not taken.
+    the counts of the lines are not taken.  ``notices`` tells whether the text has any
+    phrase or word of a notice.
     """
     n_words = F.size(F.split(F.trim(line), SPACE))
     shouts = (F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("")))) / 2
@@ -79,7 +99,11 @@ def line_fails(line: Column, rules: LineRules, symbols: Column, dividers: Column
     )
     navigation = ((dividers >= rules.min_separators) & (separators >= rules.min_separators)
                   & (separators > rules.max_separator_share * n_words))
-    boilerplate = (F.length(line) <= rules.notice_chars) & line.rlike(BOILERPLATE)
+    # one of the words alone makes a notice only where the line is no longer than a button's text
+    signs = F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(_whole_words(NOTICE_WORDS))))
+    boilerplate = notices & (F.length(line) <= rules.notice_chars) & (
+        line.rlike(_whole_words(NOTICES)) | (F.size(signs) >= rules.min_notice_words)
+        | ((F.size(signs) > 0) & (n_words <= rules.max_button_words)))
     return punctuation | navigation | boilerplate
 
 
@@ -129,7 +153,8 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
     return (
         docs
         .withColumns({"_lq_words": _words_of(body), "_lq_lines": F.split(body, "\n"),
-                      "_lq_symbols": _removed(body, SYMBOLS), "_lq_dividers": _removed(body, SEPARATORS)})
+                      "_lq_symbols": _removed(body, SYMBOLS), "_lq_dividers": _removed(body, SEPARATORS),
+                      "_lq_notices": body.rlike(_whole_words(f"{NOTICES}|{NOTICE_WORDS}"))})
         .withColumn("_lq_grams", F.transform("_lq_words", lambda w: F.xxhash64(w)))
         .withColumn("_lq_grams", _joined("_lq_grams", 1))
         .withColumn("_lq_grams", _joined("_lq_grams", 2))
@@ -137,7 +162,8 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
                       "_lq_chars": F.aggregate("_lq_words", F.lit(0), lambda a, w: a + F.length(w))})
         .withColumns({"_lq_repeat": repeated_words(F.col("_lq_words"), F.col("_lq_grams")),
                       "_lq_text": F.array_join(F.filter(
-                          "_lq_lines", lambda x: ~line_fails(x, rules, F.col("_lq_symbols"), F.col("_lq_dividers"))), "\n")})
+                          "_lq_lines", lambda x: ~line_fails(x, rules, *(F.col(f"_lq_{c}") for c in (
+                              "symbols", "dividers", "notices")))), "\n")})
         .drop("line_quality")
         # a generator of one row keeps later filters from being pushed below, which would repeat the work above
         .select("*", F.explode(F.array(F.struct(
@@ -149,7 +175,7 @@ def clean_lines(docs: DataFrame, text: str = "text", rules: LineRules = LineRule
             failed.alias("base_failed"),
             (~failed & (lost <= rules.max_lost_share * F.col("_lq_chars"))).alias("kept"),
             F.col("_lq_text").alias("text")))).alias("line_quality"))
-        .drop("_lq_words", "_lq_lines", "_lq_symbols", "_lq_dividers", "_lq_grams", "_lq_worded", "_lq_chars",
+        .drop("_lq_words", "_lq_lines", "_lq_symbols", "_lq_dividers", "_lq_notices", "_lq_grams", "_lq_worded", "_lq_chars",
               "_lq_repeat", "_lq_text")
     )
 
