@@ -162,3 +162,11 @@ def test_toxicity_by_how_words_begin():
     tools = model.compressors()
     assert sum(toxicity.distance(" ".join(rude()), tools) >= model.threshold for _ in range(50)) >= 45
     assert sum(toxicity.distance(" ".join(plain()), tools) >= model.threshold for _ in range(50)) <= 3
+
+
+def test_toxicity_reads_text_without_spaces_to_its_end():
+    # made-up toxic wording
+    model = toxicity.ToxicityModel(b" tarimo nekuta rimone kutari ", b" tarimo nekuta rimone kutari zzblarg xxvomp ", 1.0)
+    plain = "tarimonekuta" * 20
+    tools = model.compressors()
+    assert toxicity.distance(plain + "zzblargxxvomp", tools) > toxicity.distance(plain, tools) == 0

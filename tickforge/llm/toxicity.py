@@ -2,8 +2,8 @@
 
 Two zstandard dictionaries are made from labelled documents: one of ordinary text
 and one that has the wording of toxic documents besides.  Wording means how words
-begin; their endings vary with grammar and are left out.  Text is cut into windows
-of a few words.  A window that the second dictionary compresses much better than the
+begin; their endings vary with grammar and are left out there.  Text is read whole and
+cut into windows of a few words.  A window that the second dictionary compresses much better than the
 first reads like toxic text; the gains over all windows, related to the length of the
 text, are compared with a threshold that was calibrated on labelled documents which
 the dictionaries have not seen.
@@ -34,8 +34,8 @@ ORDINARY_BYTES = 16 << 10
 TOXIC_BYTES = 4 << 10
 #: Bytes that the compressor replaces by a reference, at least.
 MIN_MATCH = 5
-#: Characters of a word that count, and of the shortest start that can be toxic wording.
-WORD_CHARS = 7
+#: Characters of the longest and of the shortest start of a word that can be toxic wording.
+MAX_CHARS = 7
 MIN_CHARS = 3
 #: Toxic wording is used at least so often in toxic text, and so many times as often as elsewhere.
 MIN_USES = 8
@@ -73,7 +73,7 @@ class ToxicityModel:
 
 
 def _words(text: str) -> list[str]:
-    return [w[:WORD_CHARS] for w in text.lower().split()]
+    return text.lower().split()
 
 
 def _packed(words: list[str]) -> bytes:
@@ -94,7 +94,7 @@ def distance(text: str, compressors: list) -> float:
 
 
 def _starts(words: Iterable[str]) -> Iterator[str]:
-    return (w[:n] for w in words for n in range(MIN_CHARS, len(w) + 1))
+    return (w[:n] for w in words for n in range(MIN_CHARS, min(len(w), MAX_CHARS) + 1))
 
 
 def _usage(texts: list[str]) -> tuple[Counter, int]:
