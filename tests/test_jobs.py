@@ -141,3 +141,43 @@ def test_offset_gaps_and_out_of_order_ticks(spark):
             for r in quality.partition_offset_gaps(table).orderBy("msg_partition").collect()]
     assert gaps == [(0, 3, 9, 3, 4, 1), (1, 1, 1, 1, 0, 0)]
     assert [r.msg_offset for r in lag.out_of_order_ticks(table).collect()] == [9]
+
+
+def arrivals(spark, *rows):
+    """Messages of symbols, with payload and arrival times in seconds after nine."""
+    return spark.createDataFrame([
+        (i, 0, DEFAULT_TOPIC, symbol.encode(), json.dumps({
+            "symbol": symbol, "price": 1, "volume": 1,
+            "timestamp": (NINE + dt.timedelta(seconds=sent)).isoformat() + "Z"}).encode(),
+         NINE + dt.timedelta(seconds=arrived)) for i, (symbol, sent, arrived) in enumerate(rows)], MESSAGE)
+
+
+def test_late_ticks_missed_their_window(spark):
+    table = arrivals(spark, ("A", 10, 59), ("A", 59, 60), ("A", 60, 60), ("A", 0, 185))
+    late = lambda delay: [(r.msg_offset, r.lag_ms, r.event_window_end - ms(NINE), r.arrival_window_end - ms(NINE))
+                          for r in lag.late_tick_report(table, delay).orderBy("msg_offset").collect()]
+    assert late(0) == [(1, 1000, 60_000, 120_000), (3, 185_000, 60_000, 240_000)]
+    assert late(120_000) == [(3, 185_000, 60_000, 240_000)]
+    assert late(120_001) == []
+
+
+def test_lags_of_an_hour(spark):
+    table = arrivals(spark, ("A", 10, 8), ("B", 0, 60), ("A", 30, 31), ("A", 3599, 3601))
+    got = [(r.ticks, r.mean_lag_ms, r.min_lag_ms, r.max_lag_ms, r.early, r.late_minute)
+           for r in lag.arrival_lag_stats(table).orderBy("hour_start").collect()]
+    assert got == [(3, pytest.approx(59_000 / 3), -2000, 60_000, 1, 1), (1, 2000.0, 2000, 2000, 0, 0)]
+
+
+def test_silent_minutes_lie_between_ticks(spark):
+    table = arrivals(spark, ("A", 0, 5), ("A", 0, 50), ("A", 0, 185), ("A", 0, 245), ("B", 0, 0), ("a", 0, 600))
+    got = {(r.symbol, r.windowEndTimestamp - ms(NINE)) for r in quality.silent_symbol_minutes(table).collect()}
+    assert got == {("A", 120_000), ("A", 180_000)}
+
+
+def test_repeated_payloads(spark):
+    once = arrivals(spark, ("A", 0, 1), ("A", 0, 2), ("B", 0, 3), ("A", 5, 4))
+    table = once.union(once.where("msg_offset in (1, 2)"))
+    got = {(r.key_text, r.copies, r.positions, r.first_arrival, r.last_arrival)
+           for r in quality.duplicate_messages(table).collect()}
+    second = lambda n: NINE + dt.timedelta(seconds=n)
+    assert got == {("A", 3, 2, second(1), second(2)), ("B", 2, 1, second(3), second(3))}
