@@ -220,3 +220,15 @@ def test_a_live_topic_loses_no_tick_of_a_partition_that_lags(spark, tmp_path):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_minute_bars_are_the_same_after_restarts(spark, topic, ticks):
+    bars = {}
+    for t in sorted(ticks, key=lambda t: (t.arrival_ts, t.msg_partition, t.msg_offset)):
+        if math.isfinite(t.price):
+            bars.setdefault((t.symbol, minute_end(t.arrival_ts)), []).append(t)
+    want = sorted((s, end, b[0].price, max(t.price for t in b), min(t.price for t in b), b[-1].price,
+                   sum(t.volume for t in b), len(b)) for (s, end), b in bars.items())
+    got = sorted((r.symbol, minute_end(r.window_start), r.open, r.high, r.low, r.close, r.volume, r.ticks)
+                 for r in L.minute_bars_stream(spark, topic).collect())
+    assert got == want

@@ -78,11 +78,12 @@ def _documents(messages: DataFrame, keep: list[str], value_col: str) -> DataFram
 
 
 def parse_payloads(messages: DataFrame, keep: list[str], value_col: str = "msg_value",
-                   strict: bool = False, with_text: bool = False) -> DataFrame:
+                   strict: bool = False, with_text: bool = False, with_types: bool = False) -> DataFrame:
     """Parse ``value_col`` (binary or string JSON) into tick fields.
 
     Returns ``keep`` columns followed by symbol, price, volume, timestamp,
-    reason (and the payload text when ``with_text``).  The payload is parsed
+    reason (the payload text when ``with_text``, and the JSON types ``symbol_type``
+    and ``price_type`` when ``with_types``).  The payload is parsed
     once; each stage is a separate projection so generated code stays small.
     """
     df = _documents(messages, keep, value_col)
@@ -97,14 +98,16 @@ def parse_payloads(messages: DataFrame, keep: list[str], value_col: str = "msg_v
                 J.coerce_price(f["price"], kd["price"]).alias("_price"),
                 J.coerce_volume(f["volume"], kd["volume"], F.col("_n_volume")).alias("_volume")]
     vals.append(J.timestamp_of(f["timestamp"], kd["timestamp"]).alias("_ts"))
-    df = df.select(*keep, "_raw", "_text", "_doc", *f.values(), *vals)
+    types = [kd[k].alias(f"{k}_type") for k in ("symbol", "price")] if with_types else []
+    df = df.select(*keep, "_raw", "_text", "_doc", *f.values(), *vals, *types)
     extra = []
     if strict:
         extra = [(F.col("_symbol").isNull(), "symbol is not a JSON string"),
                  (F.col("_price").isNull(), "price is not a finite JSON number"),
                  (F.col("_volume").isNull(), "volume is not a 32-bit JSON integer")]
     reason = _reason(F.col("_raw"), F.col("_text"), F.col("_doc"), extra)
-    df = df.select(*keep, "_text", "_symbol", "_price", "_volume", "_ts", reason.alias("reason"))
+    df = df.select(*keep, "_text", "_symbol", "_price", "_volume", "_ts", reason.alias("reason"),
+                   *(["symbol_type", "price_type"] if with_types else []))
     ok = F.col("reason").isNull()
     cols = [F.when(ok, F.col("_symbol")).alias("symbol"),
             F.when(ok, F.col("_price")).alias("price"),
@@ -113,6 +116,8 @@ def parse_payloads(messages: DataFrame, keep: list[str], value_col: str = "msg_v
             F.col("reason")]
     if with_text:
         cols.append(F.col("_text").alias("payload"))
+    if with_types:
+        cols += [F.col("symbol_type"), F.col("price_type")]
     return _barrier(df, keep, cols)
 
 

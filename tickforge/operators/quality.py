@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickforge.functions.timestamps import MICROS_PER_MINUTE, floor_micros, hour_start
-from tickforge.operators.ingest import parse_payloads, parse_ticks, valid_ticks
+from tickforge.functions import trend_rules as R
+from tickforge.functions.json_ticks import payload_text
+from tickforge.functions.timestamps import MICROS_PER_MINUTE, floor_micros, hour_start, minute_end_millis
+from tickforge.operators.ingest import parse_payloads, parse_ticks, spread, valid_ticks
+from tickforge.session import ensure_parser_conf
 
 
 def utf8_text(col):
@@ -217,3 +220,66 @@ SELECT topic, msg_partition, min(msg_offset) AS min_offset, max(msg_offset) AS m
        count(*) - count(DISTINCT msg_offset) AS redelivered, max(arrival_ts) AS last_arrival
 FROM tick_messages GROUP BY 1, 2
 """
+
+
+#: Fields of a tick payload with the JSON type that producers are asked to send.
+EXPECTED_TYPES = {"symbol": "string", "price": "number", "volume": "number", "timestamp": "string"}
+
+
+def payload_schema_drift(messages: DataFrame) -> DataFrame:
+    """Every top-level field and JSON type in the topic's payloads, with first and last sighting.
+
+    All JSON objects count, also those that make no tick; other payloads do not.  A payload that
+    repeats a key counts once for each type the key has in it, which is why the object is read as a
+    map that keeps repeated keys.
+    """
+    ensure_parser_conf(messages.sparkSession)
+    text = spread(messages.select("arrival_ts", "msg_value")).select("arrival_ts", payload_text(F.col("msg_value")).alias("text"))
+    objects = text.where(F.col("text").rlike(r"^\s*\{") & F.try_parse_json("text").isNotNull())
+    entries = F.map_entries(F.from_json("text", "map<string, variant>"))
+
+    def field_type(entry):
+        written = F.schema_of_variant(entry["value"])
+        kind = (F.when(entry["value"].isNull() | (written == "VOID"), "null").when(written == "STRING", "string")
+                .when(written == "BOOLEAN", "boolean").when(written.startswith("OBJECT"), "object")
+                .when(written.startswith("ARRAY"), "array").otherwise("number"))
+        return F.struct(entry["key"].alias("field"), kind.alias("json_type"))
+
+    seen = objects.select("arrival_ts", F.inline(F.array_distinct(F.transform(entries, field_type))))
+    expected = F.concat_ws(" ", "field", "json_type").isin(*(f"{k} {v}" for k, v in EXPECTED_TYPES.items()))
+    return seen.groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("payloads"), F.min("arrival_ts").alias("first_seen"),
+        F.max("arrival_ts").alias("last_seen")).withColumn("expected", expected)
+
+
+def alert_causes(messages: DataFrame, late_after: str = "1 minute", threshold: float = R.DEFAULT_THRESHOLD) -> DataFrame:
+    """Why each volatility alert on the arrival clock was raised: damaged ticks, late ticks or the market.
+
+    A tick is damaged if its price is no finite number above zero, was sent as true or false, or if its
+    symbol was not sent as a string.  Any other tick sent more than ``late_after`` before it arrived is
+    late.  An alert is blamed on damage if the window would be quiet without the damaged ticks, else on
+    lateness if it would be quiet without both kinds, else on the market.
+    """
+    ticks = parse_payloads(messages, ["arrival_ts"], with_types=True).where(F.col("reason").isNull())
+    price = F.col("price")
+    damaged = (F.isnan(price) | (price <= 0) | (price == float("inf")) | (F.col("price_type") == "boolean")
+               | (F.col("symbol_type") != "string"))
+    late = F.col("timestamp") < F.col("arrival_ts") - F.expr(f"INTERVAL {late_after}")
+    judged = ticks.select("symbol", "price", minute_end_millis(F.col("arrival_ts")).alias("windowEndTimestamp"),
+                          F.when(damaged, "damaged").when(late, "late").otherwise("sound").alias("state"))
+
+    def extremes(name, *states):
+        kept = F.when(F.col("state").isin(*states), R.non_nan(price))
+        return [F.min(kept).alias(f"low_{name}"), F.max(kept).alias(f"high_{name}")]
+
+    windows = judged.groupBy("symbol", "windowEndTimestamp").agg(
+        F.count(F.lit(1)).alias("ticks"), F.count_if(F.col("state") == "damaged").alias("damaged_ticks"),
+        F.count_if(F.col("state") == "late").alias("late_ticks"), *extremes("all", "damaged", "late", "sound"),
+        *extremes("undamaged", "late", "sound"), *extremes("sound", "sound"))
+
+    def flagged(name):
+        return R.anomaly_flag(F.col(f"low_{name}"), F.col(f"high_{name}"), threshold)
+
+    cause = F.when(~flagged("undamaged"), "damaged").when(~flagged("sound"), "late").otherwise("market")
+    return windows.where(flagged("all")).select("symbol", "windowEndTimestamp", "ticks", "damaged_ticks", "late_ticks",
+                                                cause.alias("cause"))

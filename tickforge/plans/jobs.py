@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.operators import anomalies, approx, ingest, lag, listings, messages, quality, series, topic_layout, windows
+from tickforge.operators import anomalies, approx, ingest, lag, listings, messages, price_history, quality, series, topic_layout, windows
 from tickforge.plans import trend_table
 from tickforge.functions.timestamps import utc_day
 from tickforge.session import new_work_dir
@@ -76,6 +76,24 @@ def window_vwap(spark: SparkSession, base: str) -> DataFrame:
     return windows.window_vwap(_archive(spark, base), ARCHIVE_CLOCK)
 
 
+# --- studies of stored prices ------------------------------------------------
+
+def market_index(spark: SparkSession, base: str) -> DataFrame:
+    return price_history.market_index(_archive(spark, base), _listings(spark, base))
+
+
+def price_moves_after_trends(spark: SparkSession, base: str) -> DataFrame:
+    return price_history.price_moves_after_trends(_archive(spark, base))
+
+
+def symbol_risk_report(spark: SparkSession, base: str) -> DataFrame:
+    return price_history.symbol_risk_report(_archive(spark, base))
+
+
+def trend_following_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return price_history.trend_following_backtest(_archive(spark, base))
+
+
 # --- parsing the raw topic ---------------------------------------------------
 
 def parse_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -106,6 +124,14 @@ def reject_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return quality.reject_rate_by_hour(_messages(spark, base))
 
 
+def payload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    return quality.payload_schema_drift(_messages(spark, base))
+
+
+def alert_causes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.alert_causes(_messages(spark, base))
+
+
 def message_key_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return quality.message_key_mismatch(_messages(spark, base))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tickforge.functions import trend_rules as R
 from tickforge.functions.timestamps import minute_end_millis
 from tickforge.operators import ingest, messages
-from tickforge.operators.windows import trends_from_stats
+from tickforge.operators.windows import minute_ohlcv_bars, trends_from_stats
 from tickforge.plans.streams import ARRIVAL_DELAY, replay_in_order, start_quarantine
 from tickforge.schemas import TREND_COLUMNS
 from tickforge.session import new_work_dir
@@ -201,6 +201,27 @@ def market_breadth_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/breadth").drop("batch_id")
 
 
+# --- price bars ------------------------------------------------------------------
+
+def start_minute_bars(raw: DataFrame, work: str, delay: str = ARRIVAL_DELAY, trigger: dict | None = None):
+    """Write each symbol's price bar once its arrival minute has closed.
+
+    Ticks of one instant are ordered by their log position.  An open bar is a few numbers of state,
+    which a restart finds in the checkpoint.
+    """
+    ticks = S.accepted_ticks(raw.withWatermark("arrival_ts", delay)).withColumn(
+        "position", F.struct("topic", "msg_partition", "msg_offset"))
+    sink = S.BatchFolderSink(f"{work}/out", {"bars": lambda d: d})
+    return [S.start(minute_ohlcv_bars(ticks, "arrival_ts", "position"), sink, f"{work}/checkpoint", trigger=trigger)]
+
+
+def minute_bars_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Open, high, low and close price and volume per symbol and arrival minute."""
+    work = new_work_dir(spark, "minute-bars")
+    replay_in_order(spark, base, work, lambda raw, tr: start_minute_bars(raw, work, trigger=tr))
+    return spark.read.parquet(f"{work}/out/bars").drop("batch_id")
+
+
 # --- trends on the payload clock -----------------------------------------------
 
 MINUTE_MS = 60_000
