@@ -17,6 +17,7 @@ from tickforge.functions import trend_rules as R
 from tickforge.functions.timestamps import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from tickforge.operators import scan
 from tickforge.operators.windows import market_trends
+from tickforge.session import stored
 
 #: Moves of the fund closer together than this differ by rounding alone.
 ROUNDING = 1e-12
@@ -51,6 +52,7 @@ def market_index(ticks: DataFrame, listings: DataFrame, clock: str = "event_ts",
     members = listings.where(_is_price("open_price")).select("symbol", "open_price")
     minutes = (ticks.where(_is_price()).groupBy("symbol", _period(clock, MICROS_PER_MINUTE).alias("minute"))
                .agg(_last_price(clock, id_col).alias("price")))
+    minutes = stored(minutes, "minute-prices")  # read several times below
     order = Window.partitionBy("symbol").orderBy("minute")
     held = (minutes.select("*", F.lead("minute").over(order).alias("until"), F.lag("minute").over(order).isNull().alias("first"))
             .join(members, "symbol").withColumn("value", F.col("price") / F.col("open_price")))
