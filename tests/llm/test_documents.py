@@ -100,7 +100,8 @@ def test_decontamination_finds_windows_in_blocks(spark):
     texts = [None, "", prose(10) + " " + item.upper() + ". " + prose(11, 5), "x " + short, prose(12)]
     items = spark.createDataFrame([(1, item), (10, item), (2, short), (2, short), (3, None), (4, "")],
                                   "item_id long, text string")
-    for size in (4 << 20, 50):
+    for size in (4 << 20, 50, 40):  # one block, and more blocks than run at once
+        assert decontamination.item_blocks(items, size)[0] > decontamination.PASSES or size > 50
         rows = decontamination.find_contamination(frame(spark, texts), items, block_bytes=size).orderBy("doc_id").collect()
         assert [(r.n_words, len(r.hits), r["items"], r.contaminated) for r in rows] == [
             (0, 0, [], False), (0, 0, [], False), (85, 20, ["1", "10"], True), (4, 3, ["2"], True), (60, 0, [], False)]

@@ -7,8 +7,8 @@ where the shift is zero, a bucket of windows with that suffix is narrowed by the
 word, and a direct comparison confirms each occurrence.
 
 Documents are read in place and never shuffled.  The items are loaded in blocks of
-bounded size, one pass over the documents for each block, so a benchmark may be larger
-than a worker's memory.
+bounded size, one pass over the documents for each block, and the documents are stored
+after each few passes.  A benchmark may thus be larger than the memory of a machine.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.llm.arrow_maps import list_array, map_texts
+from tickforge.session import stored
 from tickforge.sources.tables import read_table
 
 WINDOW = 13
@@ -29,6 +30,8 @@ WINDOW = 13
 HIT_SHARE = 20
 #: Text of the items searched in one pass.
 BLOCK_BYTES = 4 << 20
+#: Passes that run at once in a task, each with its own block in memory.
+PASSES = 4
 #: Words are runs of digits, letters and everything beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -128,8 +131,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     names = [c for c in keep if c not in made]
     found = docs.select(*names, F.col(text).alias("_source"))
     parts, blocks = item_blocks(benchmark, block_bytes)
+    sent = []
     for i, items in enumerate(blocks):
+        if len(sent) == PASSES:
+            found = stored(found, "searched-documents")
+            while sent:
+                sent.pop().destroy()
         shared = docs.sparkSession.sparkContext.broadcast(items)  # at most one block
+        sent.append(shared)
         carried = [c for c in found.columns if c != "_source" or i + 1 < parts]
         found = map_texts(found, "_source", carried, "n_words long, _hits array<int>, _items array<string>",
                           lambda shared=shared: _searcher(shared.value))
