@@ -140,7 +140,9 @@ def test_offset_gaps_and_out_of_order_ticks(spark):
     gaps = [(r.msg_partition, r.min_offset, r.max_offset, r.records, r.missing, r.redelivered)
             for r in quality.partition_offset_gaps(table).orderBy("msg_partition").collect()]
     assert gaps == [(0, 3, 9, 3, 4, 1), (1, 1, 1, 1, 0, 0)]
-    assert [r.msg_offset for r in lag.out_of_order_ticks(table).collect()] == [9]
+    behind = lag.out_of_order_ticks(table)
+    assert [r.msg_offset for r in behind.collect()] == [9]
+    assert "Broadcast" not in behind._jdf.queryExecution().executedPlan().toString()  # minutes and symbols grow with the ticks
 
 
 def arrivals(spark, *rows):

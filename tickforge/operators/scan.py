@@ -13,7 +13,9 @@ do the scan in two levels:
 The block table has one row per non-empty block, so its size is bounded by
 the number of time buckets (or sequence ranges), not by the data volume, and
 the carry is joined back on ``(key, block)``, the same partitioning the block
-windows already use.
+windows already use.  These joins are always merge joins: the size of the
+block table is far above what the optimizer expects of it, so it would be sent
+whole to the driver and to every executor.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def running_aggregate(df: DataFrame, keys: list[str], block: str, order: list[st
     totals = v.groupBy(*keys, block).agg(agg("_scan_v").alias("_scan_bt"))
     w_b = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, block, agg("_scan_bt").over(w_b).alias("_scan_carry"))
-    j = v.join(carry, keys + [block], "left")
+    j = v.join(carry.hint("merge"), keys + [block], "left")
     return j.withColumn(out, _combine(fn, F.col("_scan_carry"), F.col("_scan_in"))) \
             .drop("_scan_v", "_scan_in", "_scan_carry")
 
@@ -75,7 +77,7 @@ def previous_value(df: DataFrame, keys: list[str], block: str, order: list[str],
     last = v.groupBy(*keys, block).agg(F.max_by(F.col(value), ordering).alias("_pv_last"))
     w_b = Window.partitionBy(*keys).orderBy(block)
     carry = last.select(*keys, block, F.lag("_pv_last").over(w_b).alias("_pv_carry"))
-    j = v.join(carry, keys + [block], "left")
+    j = v.join(carry.hint("merge"), keys + [block], "left")
     res = F.when(F.col("_pv_first"), F.col("_pv_carry")).otherwise(F.col("_pv_in"))
     return j.withColumn(out, res).drop("_pv_in", "_pv_first", "_pv_carry")
 
@@ -87,7 +89,7 @@ def row_index(df: DataFrame, keys: list[str], block: str, order: list[str], out:
     sizes = v.groupBy(*keys, block).agg(F.count(F.lit(1)).alias("_ri_n"))
     w_b = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offs = sizes.select(*keys, block, F.coalesce(F.sum("_ri_n").over(w_b), F.lit(0)).alias("_ri_off"))
-    j = v.join(offs, keys + [block], "left")
+    j = v.join(offs.hint("merge"), keys + [block], "left")
     return j.withColumn(out, F.col("_ri_off") + F.col("_ri_in")).drop("_ri_in", "_ri_off")
 
 
@@ -107,7 +109,7 @@ def with_halo(df: DataFrame, keys: list[str], block: str, idx: str, width: int)
     tail = df.withColumn("_h_rk", F.row_number().over(w_rev)).where(F.col("_h_rk") <= width).drop("_h_rk")
     cand = tail.withColumn("_h_target", F.explode(F.sequence(F.col(idx) + 1, F.col(idx) + width)))
     st = starts.select(*keys, F.col(block).alias("_h_block"), F.col("_h_start").alias("_h_target"))
-    halo = (cand.join(st, keys + ["_h_target"], "inner")
+    halo = (cand.join(st.hint("merge"), keys + ["_h_target"], "inner")
             .drop(block, "_h_target").withColumnRenamed("_h_block", block)
             .withColumn("_halo", F.lit(True)))
     return df.withColumn("_halo", F.lit(False)).unionByName(halo.select(*df.columns, "_halo"))
@@ -164,8 +166,8 @@ def exponential_average(df: DataFrame, keys: list[str], block: str, order: list[
         return pdf[[*keys, block]].assign(_ea_in=entered)
 
     schema = T.StructType([blocks.schema[c] for c in (*keys, block)] + [T.StructField("_ea_in", T.DoubleType())])
-    entered = (pieces.join(blocks.groupBy(*keys).applyInPandas(enter, schema), [*keys, block])
+    entered = (pieces.join(blocks.groupBy(*keys).applyInPandas(enter, schema).hint("merge"), [*keys, block])
                .select(*keys, block, "_ea_piece", (F.col("_ea_C") * F.col("_ea_in") + F.col("_ea_D")).alias("_ea_in")))
-    return (v.join(entered, [*keys, block, "_ea_piece"])
+    return (v.join(entered.hint("merge"), [*keys, block, "_ea_piece"])
             .withColumn(out, F.col("_ea_decay") * (F.col("_ea_in") + F.col("_ea_sum")))
             .drop("_ea_at", "_ea_piece", "_ea_decay", "_ea_sum", "_ea_in"))
