@@ -88,6 +88,15 @@ def test_price_jumps_match_a_pass_over_the_ticks(spark, topic, ticks):
     same(L.price_jump_alert_stream(spark, topic).collect(), want)
 
 
+def test_averages_are_not_broadcast(spark):
+    ticks = spark.createDataFrame([(0, 1, START, "A", 103.0, 60_000)],
+                                  "msg_partition INT, msg_offset LONG, arrival_ts TIMESTAMP, symbol STRING, price DOUBLE, windowEndTimestamp LONG")
+    averages = spark.createDataFrame([("A", 60_000, 100.0)], "symbol STRING, windowEndTimestamp LONG, average_before DOUBLE")
+    jumps = L.price_jumps(ticks, averages)
+    assert [r.change for r in jumps.collect()] == [0.03]
+    assert "Broadcast" not in jumps._jdf.queryExecution().executedPlan().toString()
+
+
 def incidents(ticks, quiet_ms=300_000):
     rows = []
     for (symbol, end), (_, flag, size) in trends(ticks).items():

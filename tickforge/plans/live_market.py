@@ -53,9 +53,10 @@ def price_jumps(ticks: DataFrame, averages: DataFrame, threshold: float = R.DEFA
     """Ticks whose price is over ``threshold`` away from ``average_before`` of their symbol and minute.
 
     A price or average that is not finite, or an average that is not positive, gives no row.
+    There may be nearly as many averages as ticks, so neither side is broadcast.
     """
     change = (F.col("price") - F.col("average_before")) / F.col("average_before")
-    both = ticks.join(averages.select("symbol", END, "average_before"), ["symbol", END])
+    both = ticks.join(averages.select("symbol", END, "average_before").hint("merge"), ["symbol", END])
     return (both.where(_finite(F.col("price")) & _finite(F.col("average_before")) & (F.col("average_before") > 0))
             .withColumn("change", change).where(F.abs("change") > threshold)
             .select("msg_partition", "msg_offset", "arrival_ts", "symbol", "price", "average_before", "change"))
