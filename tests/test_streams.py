@@ -125,6 +125,17 @@ def test_running_statistics_survive_restarts(spark, topic):
     assert len(ends) == len(got) > 0
 
 
+def test_symbols_of_a_minute_share_their_window_states(spark, tmp_path):
+    from tickforge.streaming import jobs as S
+    tick = {"price": 1, "volume": 1, "timestamp": START.isoformat() + "Z"}
+    rows = [(i, 0, M.DEFAULT_TOPIC, None, json.dumps(tick | {"symbol": f"S{i}"}).encode(), START) for i in range(60)]
+    spark.createDataFrame(rows, MESSAGE).write.parquet(str(tmp_path / "topic"))
+    trends = S.idle_close_trends(S.accepted_ticks(M.read_message_table_stream(spark, str(tmp_path / "topic"))), catching_up=True)
+    q = S.start(trends, lambda d, n: d.count(), str(tmp_path / "c"), trigger={"once": True})
+    q.awaitTermination()
+    assert 0 < S._state_rows(q) <= 4
+
+
 def test_a_run_cut_short_raises(spark, topic, tmp_path):
     from tickforge.streaming import jobs as S
     raw = M.read_message_table_stream(spark, f"{topic}/tick_messages.parquet")

@@ -93,19 +93,36 @@ def window_stats_stream(ticks: DataFrame, clock: str = "arrival_ts", duration: s
                         "ticks", "price_sum", "low", "high")
 
 
+_STATS = ["symbol", "windowEndTimestamp", "ticks", "price_sum", "low", "high"]
 _STATS_SCHEMA = ("symbol STRING, windowEndTimestamp BIGINT, ticks BIGINT, price_sum DOUBLE, "
                  "low DOUBLE, high DOUBLE")
-_STATE_SCHEMA = "ticks BIGINT, price_sum DOUBLE, low DOUBLE, high DOUBLE"
+_STATE_SCHEMA = ("symbol ARRAY<STRING>, ticks ARRAY<BIGINT>, price_sum ARRAY<DOUBLE>, "
+                 "low ARRAY<DOUBLE>, high ARRAY<DOUBLE>")
+
+
+def _symbol_stats(symbol, ticks, price_sum, low, high) -> tuple:
+    """Rows of one window added up by symbol.  NaN stays in a sum and never becomes a low or high."""
+    import numpy as np
+    import pandas as pd
+    code, names = pd.factorize(np.asarray(symbol, dtype=object))
+    lows, highs = np.full(len(names), np.nan), np.full(len(names), np.nan)
+    np.fmin.at(lows, code, low)
+    np.fmax.at(highs, code, high)
+    count = np.zeros(len(names), dtype="int64")
+    np.add.at(count, code, ticks)
+    return names, count, np.bincount(code, weights=price_sum, minlength=len(names)), lows, highs
 
 
 def idle_close_trends(ticks: DataFrame, clock: str = "arrival_ts", grace_ms: int = 1000,
                       idle_ms: int = 1000, threshold: float = R.DEFAULT_THRESHOLD,
-                      catching_up: bool = False) -> DataFrame:
+                      catching_up: bool = False, groups: int = 4) -> DataFrame:
     """Trends closed by a processing-time timeout instead of the watermark.
 
-    State per (symbol, window end) is count, sum, low and high.  The timeout
+    State is count, sum, low and high of each symbol and window.  The symbols of a
+    window are dealt to ``groups`` groups, each with one state and one timeout: with one
+    for every symbol, most of the time would go into calls for a tick or two.  The timeout
     fires ``grace_ms`` after the window end on the processing clock, or
-    ``idle_ms`` after the last tick when the window end has already passed
+    ``idle_ms`` after the group's last tick when the window end has already passed
     (a replay of old data), and the window is emitted once and forgotten,
     whether or not more ticks arrive.
 
@@ -117,39 +134,31 @@ def idle_close_trends(ticks: DataFrame, clock: str = "arrival_ts", grace_ms: int
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     end = F.unix_millis(F.window(F.col(clock), ONE_MINUTE).getField("end"))
-    keyed = ticks.select("symbol", end.alias("windowEndTimestamp"), "price")
+    keyed = ticks.select("symbol", end.alias("windowEndTimestamp"), "price",
+                         F.pmod(F.xxhash64("symbol"), F.lit(groups)).alias("_group"))
 
     def close_windows(key, pdfs, state):
-        import math
-
+        import numpy as np
         import pandas as pd
-        symbol, end_ms = key
-        if state.hasTimedOut and catching_up:
-            state.setTimeoutDuration(idle_ms)
-            yield pd.DataFrame(columns=["symbol", "windowEndTimestamp", "ticks", "price_sum", "low", "high"])
-            return
-        if state.hasTimedOut:
-            n, s, lo, hi = state.get
+        end_ms = int(key[0])
+        if state.hasTimedOut and not catching_up:
+            stats = pd.DataFrame(dict(zip(("symbol", "ticks", "price_sum", "low", "high"), state.get)))
             state.remove()
-            yield pd.DataFrame([{"symbol": symbol, "windowEndTimestamp": end_ms, "ticks": n,
-                                 "price_sum": s, "low": lo, "high": hi}])
+            yield stats.assign(windowEndTimestamp=end_ms)[_STATS]
             return
-        n, s, lo, hi = state.get if state.exists else (0, 0.0, None, None)
-        for pdf in pdfs:
-            p = pdf["price"].astype("float64")
-            n += len(p)
-            s += float(p.sum(skipna=False))
-            finite = p[~p.isna()]
-            if len(finite):
-                mn, mx = float(finite.min()), float(finite.max())
-                lo = mn if lo is None or (isinstance(lo, float) and math.isnan(lo)) else min(lo, mn)
-                hi = mx if hi is None or (isinstance(hi, float) and math.isnan(hi)) else max(hi, mx)
-        state.update((n, s, lo, hi))
-        now = state.getCurrentProcessingTimeMs()
-        state.setTimeoutDuration(max(int(end_ms) + grace_ms - now, idle_ms))
-        yield pd.DataFrame(columns=["symbol", "windowEndTimestamp", "ticks", "price_sum", "low", "high"])
-
-    stats = keyed.groupBy("symbol", "windowEndTimestamp").applyInPandasWithState(
+        if state.hasTimedOut:
+            state.setTimeoutDuration(idle_ms)
+        else:
+            rows = [tuple(state.get)] if state.exists else []
+            for pdf in pdfs:
+                price = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)
+                rows.append((pdf["symbol"].to_numpy(dtype=object), np.ones(len(pdf), dtype="int64"), price, price, price))
+            stats = _symbol_stats(*(np.concatenate([np.asarray(c, dtype=kind) for c in column]) for column, kind in zip(
+                zip(*rows), (object, "int64", "float64", "float64", "float64"))))
+            state.update(tuple(column.tolist() for column in stats))
+            state.setTimeoutDuration(max(end_ms + grace_ms - state.getCurrentProcessingTimeMs(), idle_ms))
+
+    stats = keyed.groupBy("windowEndTimestamp", "_group").applyInPandasWithState(
         close_windows, _STATS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
     # pandas hands a NaN over as null; a window's sum itself is never null
     stats = stats.withColumn("price_sum", F.coalesce("price_sum", F.lit(float("nan"))))
