@@ -138,3 +138,9 @@ def test_accepted_plus_rejected_is_input(spark, data_dir, sf):
     msgs = read_table(spark, f"{data_dir}/{sf}", "tick_messages")
     n = msgs.count()
     assert ingest.valid_ticks(msgs).count() + ingest.rejected_ticks(msgs).count() == n
+
+
+def test_each_field_is_looked_at_once(spark):
+    from tickforge.schemas import MESSAGE
+    plan = ingest.parse_ticks(spark.createDataFrame([(0, 0, "t", None, b"{}", None)], MESSAGE))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("schemaOfVariant(") == 4

@@ -46,20 +46,19 @@ def field(doc: Column, key: str) -> Column:
     return F.variant_get(doc, f"$.{key}", "variant")
 
 
-def json_type(value: Column) -> Column:
-    """JSON type of a variant value.
+def json_type(schema: Column) -> Column:
+    """JSON type of a variant value, from its ``schema_of_variant``.
 
     One of ``string``, ``boolean``, ``integer``, ``float``, ``null``,
     ``container``; SQL null for an absent value.  Integers beyond 64 bits are
     reported as ``float``; ``number_text`` tells them apart.
     """
-    sch = F.schema_of_variant(value)
-    return (F.when(sch == "STRING", "string")
-            .when(sch == "BOOLEAN", "boolean")
-            .when(sch.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(sch.startswith("DECIMAL") | sch.isin("DOUBLE", "FLOAT"), "float")
-            .when(sch == "VOID", "null")
-            .when(sch.isNotNull(), "container"))
+    return (F.when(schema == "STRING", "string")
+            .when(schema == "BOOLEAN", "boolean")
+            .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
+            .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "float")
+            .when(schema == "VOID", "null")
+            .when(schema.isNotNull(), "container"))
 
 
 def number_text(text: Column, value: Column, key: str, kind: Column, kinds: tuple[str, ...]) -> Column:
@@ -75,7 +74,8 @@ def number_text(text: Column, value: Column, key: str, kind: Column, kinds: tupl
     return F.when(kind.isin(*kinds), F.try_element_at(same, F.lit(-1)))
 
 
-def _as_string(value: Column) -> Column:
+def value_text(value: Column) -> Column:
+    """A variant value as text.  The functions below take it as a column, so that it is made once a row."""
     return F.variant_get(value, "$", "string")
 
 
@@ -87,6 +87,11 @@ def _d2i(d: Column) -> Column:
             .otherwise(d.cast("int")))
 
 
+def _signed32(m: Column) -> Column:
+    """32 bits, given as a number from 0 on, as a signed int."""
+    return F.when(m > _INT_MAX, m - _TWO_32).otherwise(m).cast("int")
+
+
 def _low32(digits: Column) -> Column:
     """Low 32 bits, as a signed int, of an integer of any length given as text.
 
@@ -94,8 +99,7 @@ def _low32(digits: Column) -> Column:
     """
     size = F.right(F.ltrim(digits, F.lit("-")), F.lit(32)).cast("decimal(38,0)")
     n = F.when(digits.startswith("-"), -size).otherwise(size)
-    m = F.pmod(n, F.lit(_TWO_32).cast("decimal(38,0)")).cast("long")
-    return F.when(m > _INT_MAX, m - _TWO_32).otherwise(m).cast("int")
+    return _signed32(F.pmod(n, F.lit(_TWO_32).cast("decimal(38,0)")).cast("long"))
 
 
 # Java-style special number words that a string price may hold.
@@ -107,11 +111,11 @@ _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"^-?\d+\z"
 
 
-def coerce_symbol(value: Column, kind: Column, number: Column) -> Column:
-    return (F.when(kind == "string", _as_string(value))
+def coerce_symbol(text: Column, kind: Column, number: Column) -> Column:
+    return (F.when(kind == "string", text)
             .when(kind == "null", F.lit("null"))
             .when(kind == "container", F.lit(""))
-            .when(kind.isNotNull(), F.coalesce(number, _as_string(value))))
+            .when(kind.isNotNull(), F.coalesce(number, text)))
 
 
 # White space and control characters around a number in a string.
@@ -128,11 +132,11 @@ def _string_to_double(text: Column) -> Column:
     return F.when(known, F.coalesce(t.try_cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def coerce_price(value: Column, kind: Column) -> Column:
-    return (F.when(kind.isin("integer", "float"), _as_string(value).try_cast("double"))
-            .when(kind == "string", _string_to_double(_as_string(value)))
+def coerce_price(text: Column, kind: Column) -> Column:
+    return (F.when(kind.isin("integer", "float"), text.try_cast("double"))
+            .when(kind == "string", _string_to_double(text))
             .when(kind == "boolean",
-                  F.when(F.variant_get(value, "$", "boolean"), F.lit(1.0)).otherwise(F.lit(0.0)))
+                  F.when(text == "true", F.lit(1.0)).otherwise(F.lit(0.0)))
             .when(kind.isNotNull(), F.lit(0.0)))
 
 
@@ -144,31 +148,30 @@ def _string_to_int(text: Column) -> Column:
             .otherwise(F.when(t.rlike(_DECIMAL), _d2i(as_double)).otherwise(F.lit(0))))
 
 
-def coerce_volume(value: Column, kind: Column, number: Column) -> Column:
-    text = _as_string(value)
-    return (F.when(kind == "integer", _low32(text))
+def coerce_volume(text: Column, kind: Column, number: Column) -> Column:
+    return (F.when(kind == "integer", _signed32(F.pmod(text.try_cast("long"), F.lit(_TWO_32))))
             .when(number.rlike(_INTEGER), _low32(number))
             .when(kind == "float", _d2i(text.try_cast("double")))
             .when(kind == "string", _string_to_int(text))
             .when(kind == "boolean",
-                  F.when(F.variant_get(value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))
+                  F.when(text == "true", F.lit(1)).otherwise(F.lit(0)))
             .when(kind.isNotNull(), F.lit(0))).cast("int")
 
 
-def strict_symbol(value: Column, kind: Column) -> Column:
-    return F.when(kind == "string", _as_string(value))
+def strict_symbol(text: Column, kind: Column) -> Column:
+    return F.when(kind == "string", text)
 
 
-def strict_price(value: Column, kind: Column) -> Column:
-    d = _as_string(value).try_cast("double")
+def strict_price(text: Column, kind: Column) -> Column:
+    d = text.try_cast("double")
     finite = ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
     return F.when(kind.isin("integer", "float") & finite, d)
 
 
-def strict_volume(value: Column, kind: Column) -> Column:
-    n = _as_string(value).try_cast("decimal(38,0)")
+def strict_volume(text: Column, kind: Column) -> Column:
+    n = text.try_cast("decimal(38,0)")
     return F.when((kind == "integer") & n.between(_INT_MIN, _INT_MAX), n.cast("int"))
 
 
-def timestamp_of(value: Column, kind: Column) -> Column:
-    return F.when(kind == "string", normalize_timestamp(_as_string(value)))
+def timestamp_of(text: Column, kind: Column) -> Column:
+    return F.when(kind == "string", normalize_timestamp(text))

@@ -32,11 +32,11 @@ MICROS_PER_DAY = 86_400_000_000
 
 def normalize_timestamp(text: Column) -> Column:
     """UTC timestamp of an accepted timestamp string, else null."""
-    accepted = text.rlike(INSTANT_FORM) | text.rlike(ZONED_FORM)
     no_region = F.upper(F.regexp_replace(text, r"\[[^\]]*\]\z", ""))
     with_seconds = F.regexp_replace(
         no_region, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})([+-]|Z\z)", "$1:00$2")
-    return F.when(accepted, with_seconds.try_cast("timestamp"))
+    return (F.when(text.rlike(INSTANT_FORM), F.upper(text).try_cast("timestamp"))
+            .when(text.rlike(ZONED_FORM), with_seconds.try_cast("timestamp")))
 
 
 def floor_micros(ts: Column, unit_micros: int) -> Column:

@@ -58,7 +58,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _documents(messages: DataFrame, keep: list[str], value_col: str) -> DataFrame:
-    """Stage 1 and 2: payload text, its variant and the four raw fields with types."""
+    """Stage 1 and 2: payload text, its variant and the four raw fields with text and types.
+
+    Whatever later stages read several times is a column of its own, as an expression that
+    is repeated is also worked out again for every row.
+    """
     ensure_parser_conf(messages.sparkSession)
     messages = spread(messages.select(*dict.fromkeys(keep + [value_col])))
     raw = F.col(value_col)
@@ -68,7 +72,9 @@ def _documents(messages: DataFrame, keep: list[str], value_col: str) -> DataFram
     doc = F.col("_doc")
     fields = [J.field(doc, k).alias(f"_f_{k}") for k in J.TICK_KEYS]
     staged = staged.select(*keep, "_raw", "_text", "_doc", *fields)
-    kinds = [J.json_type(F.col(f"_f_{k}")).alias(f"_k_{k}") for k in J.TICK_KEYS]
+    staged = staged.select("*", *(F.schema_of_variant(f"_f_{k}").alias(f"_s_{k}") for k in J.TICK_KEYS),
+                           *(J.value_text(F.col(f"_f_{k}")).alias(f"_t_{k}") for k in J.TICK_KEYS))
+    kinds = [J.json_type(F.col(f"_s_{k}")).alias(f"_k_{k}") for k in J.TICK_KEYS]
     staged = staged.select("*", *kinds)
     text = F.col("_text")
     return staged.select(
@@ -88,16 +94,17 @@ def parse_payloads(messages: DataFrame, keep: list[str], value_col: str = "msg_v
     """
     df = _documents(messages, keep, value_col)
     f = {k: F.col(f"_f_{k}") for k in J.TICK_KEYS}
+    t = {k: F.col(f"_t_{k}") for k in J.TICK_KEYS}
     kd = {k: F.col(f"_k_{k}") for k in J.TICK_KEYS}
     if strict:
-        vals = [J.strict_symbol(f["symbol"], kd["symbol"]).alias("_symbol"),
-                J.strict_price(f["price"], kd["price"]).alias("_price"),
-                J.strict_volume(f["volume"], kd["volume"]).alias("_volume")]
+        vals = [J.strict_symbol(t["symbol"], kd["symbol"]).alias("_symbol"),
+                J.strict_price(t["price"], kd["price"]).alias("_price"),
+                J.strict_volume(t["volume"], kd["volume"]).alias("_volume")]
     else:
-        vals = [J.coerce_symbol(f["symbol"], kd["symbol"], F.col("_n_symbol")).alias("_symbol"),
-                J.coerce_price(f["price"], kd["price"]).alias("_price"),
-                J.coerce_volume(f["volume"], kd["volume"], F.col("_n_volume")).alias("_volume")]
-    vals.append(J.timestamp_of(f["timestamp"], kd["timestamp"]).alias("_ts"))
+        vals = [J.coerce_symbol(t["symbol"], kd["symbol"], F.col("_n_symbol")).alias("_symbol"),
+                J.coerce_price(t["price"], kd["price"]).alias("_price"),
+                J.coerce_volume(t["volume"], kd["volume"], F.col("_n_volume")).alias("_volume")]
+    vals.append(J.timestamp_of(t["timestamp"], kd["timestamp"]).alias("_ts"))
     types = [kd[k].alias(f"{k}_type") for k in ("symbol", "price")] if with_types else []
     df = df.select(*keep, "_raw", "_text", "_doc", *f.values(), *vals, *types)
     extra = []
@@ -167,16 +174,16 @@ def _object_fields(messages: DataFrame, keep: list[str]) -> DataFrame:
     ok = F.col("_doc").isNotNull() & F.col("_text").rlike(r"^\s*\{")
     for k in J.TICK_KEYS:
         ok = ok & F.col(f"_f_{k}").isNotNull()
-    cols = [F.col(f"_{p}_{k}") for p in ("f", "k") for k in J.TICK_KEYS] + [F.col("_n_symbol"), F.col("_n_volume")]
+    cols = [F.col(f"_{p}_{k}") for p in ("f", "t", "k") for k in J.TICK_KEYS] + [F.col("_n_symbol"), F.col("_n_volume")]
     return _barrier(df.where(ok), keep, cols)
 
 
 def coerce_tick_fields(messages: DataFrame) -> DataFrame:
     """Symbol, price and volume coerced from whatever JSON type they carry."""
     df = _object_fields(messages, MESSAGE_POSITION)
-    out = [J.coerce_symbol(F.col("_f_symbol"), F.col("_k_symbol"), F.col("_n_symbol")).alias("symbol"),
-           J.coerce_price(F.col("_f_price"), F.col("_k_price")).alias("price"),
-           J.coerce_volume(F.col("_f_volume"), F.col("_k_volume"), F.col("_n_volume")).alias("volume")]
+    out = [J.coerce_symbol(F.col("_t_symbol"), F.col("_k_symbol"), F.col("_n_symbol")).alias("symbol"),
+           J.coerce_price(F.col("_t_price"), F.col("_k_price")).alias("price"),
+           J.coerce_volume(F.col("_t_volume"), F.col("_k_volume"), F.col("_n_volume")).alias("volume")]
     return df.select(*MESSAGE_POSITION, *out)
 
 
@@ -185,4 +192,4 @@ def normalize_tick_timestamps(messages: DataFrame) -> DataFrame:
     df = _object_fields(messages, MESSAGE_POSITION)
     v = F.col("_f_timestamp")
     return df.select(*MESSAGE_POSITION, F.to_json(v).alias("raw"),
-                     J.timestamp_of(v, F.col("_k_timestamp")).alias("timestamp"))
+                     J.timestamp_of(F.col("_t_timestamp"), F.col("_k_timestamp")).alias("timestamp"))
