@@ -147,3 +147,24 @@ def test_a_run_cut_short_raises(spark, topic, tmp_path):
 def test_broker_options():
     assert M.kafka_sink_options("b:1") == {"kafka.bootstrap.servers": "b:1", "topic": "analyzed_market_trends",
                                            "kafka.linger.ms": "100"}
+
+
+def test_lines_of_files_are_parsed_once(spark, topic, monkeypatch):
+    """Trends and quarantine come from one pass over the files."""
+    started, start = [], streams.S.start
+
+    def noted(*args, **kwargs):
+        started.append(start(*args, **kwargs))
+        return started[-1]
+
+    monkeypatch.setattr(streams.S, "start", noted)
+    messages = spark.read.parquet(f"{topic}/tick_messages.parquet")
+    got = _rows(streams.file_tick_stream_trends(spark, topic))
+    assert got == _rows(windows.market_trends(ingest.valid_ticks(messages), clock="timestamp"))
+    read = [s["numInputRows"] for q in started for p in q.recentProgress for s in p["sources"] if "/drop" in s["description"]]
+    assert sum(read) == messages.count()
+
+
+def test_files_without_any_line_give_no_trends(spark, tmp_path):
+    spark.createDataFrame([], MESSAGE).write.parquet(f"{tmp_path}/tick_messages.parquet")
+    assert streams.file_tick_stream_trends(spark, str(tmp_path)).count() == 0

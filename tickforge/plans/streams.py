@@ -22,7 +22,7 @@ from tickforge.functions import trend_rules as R
 from tickforge.functions.timestamps import utc_day
 from tickforge.operators import ingest, messages
 from tickforge.schemas import MESSAGE, TREND_COLUMNS
-from tickforge.session import new_work_dir
+from tickforge.session import grouped_listing, new_work_dir
 from tickforge.sources.messages import (is_end_of_input, make_dirs, message_text, newest_batch,
                                         read_message_table_stream, stage_in_order)
 from tickforge.sources.tables import read_table, table_path
@@ -402,8 +402,8 @@ def file_tick_stream_trends(spark: SparkSession, base: str) -> DataFrame:
 
     The stored topic is first written out as one text file per arrival minute
     (valid UTF-8 payloads without line breaks); the job reads the folder as a
-    file stream, parses each line, quarantines rejects and windows accepted
-    ticks on their own timestamp.
+    file stream, parses each line once, quarantines rejects and stores accepted
+    ticks.  A second stream reads those and windows them on their own timestamp.
     """
     work = new_work_dir(spark, "file-tick-stream")
     msgs = read_table(spark, base, "tick_messages")
@@ -413,19 +413,27 @@ def file_tick_stream_trends(spark: SparkSession, base: str) -> DataFrame:
                      F.date_format("arrival_ts", "yyyyMMddHHmm").alias("minute")))
     drop = f"{work}/drop"
     lines.repartition("minute").write.partitionBy("minute").mode("overwrite").text(drop)
-    control = f"{work}/control"
-    make_dirs(spark, control)
-    stream = (spark.readStream.schema("value STRING").option("recursiveFileLookup", "true").text(drop)
-              .unionByName(spark.readStream.schema("value STRING").text(control)))
-    parsed = ingest.split_ticks(stream, keep=[], value_col="value")
-    wm = parsed.withWatermark("timestamp", REPLAY_DELAY)
-    ticks = wm.where(F.col("reason").isNull() & ~is_end_of_input("timestamp", "symbol"))
-    trends = S.trend_stream(ticks, clock="timestamp")
-    rej = parsed.where(F.col("reason").isNotNull()).select("payload", "reason")
-    t_sink = S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d})
-    q_sink = S.BatchFolderSink(f"{work}/quarantine", {"rejects": lambda d: d})
-    S.run_bounded(spark, lambda tr: [S.start(trends, t_sink, f"{work}/checkpoint/t", trigger=tr),
-                                     S.start(rej, q_sink, f"{work}/checkpoint/q", trigger=tr)],
-                  control, marker_as_text=True)
+    accepted, rejected = F.col("reason").isNull(), F.col("reason").isNotNull()
+    sink = S.BatchFolderSink(f"{work}/parsed", {
+        "ticks": lambda d: d.where(accepted).select("symbol", "price", "volume", "timestamp"),
+        "quarantine": lambda d: d.where(rejected).select("payload", "reason")})
+    with grouped_listing(spark):
+        stream = spark.readStream.schema("value STRING").option("recursiveFileLookup", "true").text(drop)
+        parsed = ingest.split_ticks(stream, keep=[], value_col="value").withColumn(
+            "payload", F.when(rejected, F.col("payload")))
+        S.run_bounded(spark, lambda tr: [S.start(parsed, sink, f"{work}/checkpoint/parse", trigger=tr)], None)
+
+        stored, control = f"{work}/parsed/ticks", f"{work}/control"
+        make_dirs(spark, stored)  # without any line nothing was written
+        make_dirs(spark, control)
+        fields = ["symbol", "price", "timestamp"]
+        end = ingest.split_ticks(spark.readStream.schema("value STRING").text(control), keep=[], value_col="value")
+        ticks = (spark.readStream.schema("symbol STRING, price DOUBLE, timestamp TIMESTAMP")
+                 .option("recursiveFileLookup", "true").parquet(stored).unionByName(end.select(*fields))
+                 .withWatermark("timestamp", REPLAY_DELAY).where(~is_end_of_input("timestamp", "symbol")))
+        trends = S.trend_stream(ticks, clock="timestamp")
+        t_sink = S.BatchFolderSink(f"{work}/out", {"trends": lambda d: d})
+        S.run_bounded(spark, lambda tr: [S.start(trends, t_sink, f"{work}/checkpoint/trends", trigger=tr)],
+                      control, marker_as_text=True)
     return spark.read.parquet(f"{work}/out/trends").select(*TREND_COLUMNS)
 
