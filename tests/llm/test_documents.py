@@ -67,6 +67,17 @@ def test_suffix_order():
         assert repeated_text.suffix_order(text, len(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_copies_are_not_sorted_again_at_every_step(monkeypatch):
+    """Sorting long copies costs little more than sorting their first bytes."""
+    passage = prose(35, 400).encode()
+    text = b"1".join([passage] * 8)
+    sizes, sort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or sort(keys))
+    found = repeated_text.repeated_starts(text, np.arange(len(text) - 399))
+    assert len(found) == len(text) - 399
+    assert sum(sizes) < 3 * len(text)
+
+
 @pytest.mark.parametrize("most", [2000, 1])
 def test_repeated_passages_match_all_windows(spark, most):
     data = [(t or "").encode() for t in TEXTS]
